@@ -254,6 +254,11 @@ def encode_purchases(spark: SparkSession, tables_dir: str) -> DataFrame:
     return encode.encode_purchases(decode.purchase_source(_purchase_log(spark, tables_dir)))
 
 
+ALERT_TOPIC_DDL = (
+    "log_partition int, log_offset bigint, record_key string, source string, input_topic string, value string"
+)
+
+
 def alert_sink(spark: SparkSession, tables_dir: str, threshold: float = DEFAULT_THRESHOLD) -> DataFrame:
     """All alerts appended to the alerts topic under the triggering record's
     key, through one writer for both kinds. Returns the topic's rows."""
@@ -263,6 +268,11 @@ def alert_sink(spark: SparkSession, tables_dir: str, threshold: float = DEFAULT_
     return spark.read.parquet(folders.topic(ALERTS_OUTPUT)).select("record_key", "value")
 
 
+def alert_sink_to(spark: SparkSession, tables_dir: str, folder: str, threshold: float = DEFAULT_THRESHOLD) -> None:
+    """Append all alerts of both logs to the alerts topic folder ``folder``."""
+    jobs.append_topic(processors.alert_envelopes(_all_alerts(spark, tables_dir, threshold)), folder)
+
+
 def masked_purchase_sink(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every masked purchase appended to the masked-purchase topic as keyed JSON."""
     folders = _folders(spark, "masked-purchase-sink")

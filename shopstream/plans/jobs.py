@@ -63,7 +63,7 @@ def write_lines(lines: DataFrame, path: str) -> None:
 def write_alerts(alert_rows: DataFrame, folders: JobFolders, extra: list[str] | None = None) -> None:
     """Append alerts to the alerts topic, keyed by the triggering record's key,
     and log an emitted-alert line per alert."""
-    append_topic(processors.alert_envelopes(alert_rows, ["source", *(extra or [])]), folders.topic(ALERTS_OUTPUT))
+    append_topic(processors.alert_envelopes(alert_rows, extra), folders.topic(ALERTS_OUTPUT))
     write_lines(alert_rows.select(audit.emitted_alert_line().alias("line")), folders.log("emitted-alerts"))
 
 

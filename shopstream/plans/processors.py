@@ -15,6 +15,8 @@ from shopstream.config import (
     ALERTS_OUTPUT,
     DEFAULT_THRESHOLD,
     MASKED_PURCHASES_OUTPUT,
+    ORDERS_INPUT,
+    PURCHASE_INPUT,
     REWARDS_OUTPUT,
 )
 from shopstream.operators import alerts as alert_ops
@@ -106,5 +108,10 @@ def masked_envelopes(masked: DataFrame, extra: list[str] | None = None) -> DataF
 
 
 def alert_envelopes(alert_rows: DataFrame, extra: list[str] | None = None) -> DataFrame:
-    keep = RECORD + (extra or [])
-    return alert_rows.select(*keep, alert_json().alias("value"))
+    """Alerts as alerts-topic rows: the triggering record's provenance and key,
+    the alert's source and input topic, and the alert as JSON."""
+    keep = RECORD + ["source"] + (extra or [])
+    input_topic = F.when(F.col("source") == F.lit(alert_ops.ORDER_ALERT_SOURCE), F.lit(ORDERS_INPUT)).otherwise(
+        F.lit(PURCHASE_INPUT)
+    )
+    return alert_rows.select(*keep, input_topic.alias("input_topic"), alert_json().alias("value"))

@@ -61,9 +61,14 @@ def stream_folder(
     ddl: str,
     file_glob: str | None = None,
     max_files_per_trigger: int | None = None,
+    recursive: bool = False,
 ) -> DataFrame:
-    """Parquet files landing in ``folder`` as a stream with a fixed schema."""
+    """Parquet files landing in ``folder`` as a stream with a fixed schema.
+
+    ``recursive`` also picks up files landed in subfolders (one per delivery)."""
     reader = spark.readStream.schema(ddl)
+    if recursive:
+        reader = reader.option("recursiveFileLookup", "true")
     if file_glob:
         reader = reader.option("pathGlobFilter", file_glob)
     if max_files_per_trigger:
