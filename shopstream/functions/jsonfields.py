@@ -5,11 +5,17 @@ as text or as fractions, prices as text or ``"NaN"``, times with a trailing
 ``Z`` or as arrays, and ids given as JSON numbers. It also rejects more: an
 object where text is expected, a time with a zone offset, single-quoted JSON.
 
-Each record is parsed once with ``try_parse_json`` into a VARIANT, and every
-field is then read with its JSON type in view (``schema_of_variant``), so the
-rules below are exact and stay on the JVM. Each decoder returns the decoded
-value and a fault: a short reason when the field's value is not accepted, else
-null.
+Each record is parsed with ``from_json`` (unknown fields are skipped
+unparsed, field names match exactly, the last of repeated names wins) into the
+text of each known field. For almost every record the text settles the rule:
+a JSON string and a JSON number that read the same decode the same. Only a
+member whose text is ambiguous between JSON types (text that starts like an
+object or array, a quantity that is not an integer, a time given as an array)
+makes the record be parsed a second time into VARIANTs, whose JSON types
+(``schema_of_variant``) make the rules exact. All of it stays on the JVM.
+Each decoder returns the decoded value; a field's fault is derived from its
+value and type in a later projection, so each value expression is generated
+once.
 """
 
 from __future__ import annotations
@@ -35,14 +41,6 @@ _DECIMAL_TEXT = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?$"
 _NUMBER_TYPES = ("BIGINT", "DOUBLE", "FLOAT")
 
 
-@dataclass(frozen=True)
-class Decoded:
-    """A decoded field: its value, and a fault reason or null when accepted."""
-
-    value: Column
-    fault: Column
-
-
 @dataclass(frozen=True)
 class Member:
     """One member of a parsed record, read once: its VARIANT value, its JSON
@@ -54,9 +52,50 @@ class Member:
     text: Column
 
 
-def parse_json_value(value: Column) -> Column:
-    """The record text as a VARIANT, or null when it is not valid JSON."""
-    return F.try_parse_json(value)
+CORRUPT = "_corrupt"
+# Strict JSON: no single quotes, no NaN or Infinity literals; a record that is
+# not a JSON object, or not valid JSON, is captured in the corrupt column.
+_JSON_OPTIONS = {
+    "mode": "PERMISSIVE",
+    "allowSingleQuotes": "false",
+    "allowNonNumericNumbers": "false",
+    "allowUnquotedFieldNames": "false",
+    "allowComments": "false",
+    "allowBackslashEscapingAnyCharacter": "false",
+    "allowUnquotedControlChars": "false",
+    "allowNumericLeadingZeros": "false",
+    "columnNameOfCorruptRecord": CORRUPT,
+}
+
+
+def parse_record(value: Column, names: list[str], as_type: str = "variant") -> Column:
+    """The record's known fields as a struct (of VARIANTs, or of their JSON
+    text with ``as_type="string"``), plus ``_corrupt`` holding the record when
+    it is not a valid JSON object."""
+    schema = ", ".join(f"`{n}` {as_type}" for n in names) + f", `{CORRUPT}` string"
+    return F.from_json(value, schema, _JSON_OPTIONS)
+
+
+def needs_json_type(text: Column, sql_type: str) -> Column:
+    """True when a member's JSON text does not settle its rule by itself."""
+    first = F.substring(text, 1, 1)
+    if sql_type == "string":
+        return first.isin("{", "[")
+    if sql_type == "int":
+        return text.isNotNull() & ~text.rlike(r"^-?[0-9]+$")
+    if sql_type == "timestamp_ntz":
+        return first == F.lit("[")
+    return F.lit(False)
+
+
+def kind_from_text(text: Column, sql_type: str) -> Column:
+    """The JSON type a member's rule needs, for text that settles it: any
+    JSON type whose text reads the same decodes the same."""
+    if sql_type == "int":
+        return F.when(text.isNotNull(), F.lit("BIGINT"))
+    if sql_type == "double":
+        return F.when(text.rlike(_DECIMAL_TEXT), F.lit("DOUBLE")).when(text.isNotNull(), F.lit("STRING"))
+    return F.when(text.isNotNull(), F.lit("STRING"))
 
 
 def is_json_object_text(value: Column) -> Column:
@@ -64,10 +103,6 @@ def is_json_object_text(value: Column) -> Column:
     return value.rlike(r"^[ \t\r\n]*\{")
 
 
-def member_value(record: Column, name: str) -> Column:
-    return F.variant_get(record, f"$['{name}']", "variant")
-
-
 def member_kind(value: Column) -> Column:
     return F.schema_of_variant(value)
 
@@ -84,21 +119,19 @@ def _absent(kind: Column) -> Column:
     return kind.isNull() | (kind == F.lit("VOID"))
 
 
-def text_field(m: Member) -> Decoded:
+def text_field(m: Member) -> Column:
     """A text field: a JSON string byte for byte; a number or boolean as its
     JSON text; null or missing as null; an object or array is a fault."""
     scalar = (m.kind == F.lit("STRING")) | (m.kind == F.lit("BOOLEAN")) | _is_number(m.kind)
-    value = F.when(scalar, m.text)
-    fault = F.when(~_absent(m.kind) & ~scalar, F.lit(f"{m.name}: not text"))
-    return Decoded(value, fault)
+    return F.when(scalar, m.text)
 
 
-def int_field(m: Member) -> Decoded:
+def int_field(m: Member) -> Column:
     """A 32-bit int field: an integer in range, a fraction truncated toward zero
     (the fraction itself must lie in int range), or text holding an integer;
     null or missing gives 0."""
     kind = m.kind
-    as_long = F.try_variant_get(m.value, "$", "bigint")
+    as_long = m.text.try_cast("bigint")
     as_double = F.try_variant_get(m.value, "$", "double")
     text_long = F.when(m.text.rlike(_INTEGER_TEXT), m.text.try_cast("bigint"))
     fractional = kind.startswith("DECIMAL") | kind.isin("DOUBLE", "FLOAT")
@@ -111,11 +144,10 @@ def int_field(m: Member) -> Decoded:
         )
         .when((kind == F.lit("STRING")) & text_long.between(INT_MIN, INT_MAX), text_long.cast("int"))
     )
-    fault = F.when(value.isNull(), F.lit(f"{m.name}: not a 32-bit integer"))
-    return Decoded(value, fault)
+    return value
 
 
-def double_field(m: Member) -> Decoded:
+def double_field(m: Member) -> Column:
     """A double field: any JSON number, or text holding a decimal number or NaN;
     null or missing gives 0.0. Numbers go through their decimal text so the
     double is the nearest one to what was written."""
@@ -126,8 +158,7 @@ def double_field(m: Member) -> Decoded:
         .when(_is_number(kind), m.text.try_cast("double"))
         .when((kind == F.lit("STRING")) & text_ok, m.text.try_cast("double"))
     )
-    fault = F.when(value.isNull(), F.lit(f"{m.name}: not a number"))
-    return Decoded(value, fault)
+    return value
 
 
 def _datetime_from_text(text: Column) -> Column:
@@ -155,47 +186,50 @@ def _datetime_from_text(text: Column) -> Column:
     )
 
 
-def _datetime_from_array(value: Column) -> Column:
-    """``[y, m, d, h, mi(, s(, nanos))]`` of integers."""
-    arr = F.try_variant_get(value, "$", "array<bigint>")
+def _array_as_text(value: Column) -> Column:
+    """``[y, m, d, h, mi(, s(, nanos))]`` of integers as date-time text, so one
+    parser serves both forms; anything else gives null."""
+    arr = F.try_variant_get(value, "$", "array<int>")
     n = F.size(arr)
-    sec = F.when(n >= 6, F.element_at(arr, 6)).otherwise(F.lit(0))
-    nanos = F.when(n >= 7, F.element_at(arr, 7)).otherwise(F.lit(0))
-    sec_decimal = (
-        sec.cast("decimal(20,6)") + (F.floor(nanos / 1000) / F.lit(1000000)).cast("decimal(20,6)")
-    ).cast("decimal(8,6)")
-    ok = (
-        n.between(5, 7)
-        & F.forall(arr, lambda x: x.isNotNull())
-        & F.element_at(arr, 1).between(-999999999, 999999999)
-        & F.element_at(arr, 2).between(1, 12)
-        & F.element_at(arr, 3).between(1, 31)
-        & F.element_at(arr, 4).between(0, 23)
-        & F.element_at(arr, 5).between(0, 59)
-        & sec.between(0, 59)
-        & nanos.between(0, 999999999)
-    )
-    return F.when(
-        ok,
-        F.try_make_timestamp_ntz(
-            F.element_at(arr, 1).cast("int"), F.element_at(arr, 2).cast("int"),
-            F.element_at(arr, 3).cast("int"), F.element_at(arr, 4).cast("int"),
-            F.element_at(arr, 5).cast("int"), sec_decimal,
-        ),
+
+    def part(i: int, width: int) -> Column:
+        return F.lpad(F.element_at(arr, i).cast("string"), width, "0")
+
+    seconds = F.when(n >= 6, F.concat(F.lit(":"), part(6, 2))).otherwise(F.lit(""))
+    nanos = F.when(n >= 7, F.concat(F.lit("."), part(7, 9))).otherwise(F.lit(""))
+    ok = n.between(5, 7) & F.forall(arr, lambda x: x.between(0, 999999999)) & F.element_at(arr, 1).between(0, 9999)
+    text = F.concat(
+        part(1, 4), F.lit("-"), part(2, 2), F.lit("-"), part(3, 2), F.lit("T"), part(4, 2), F.lit(":"), part(5, 2),
+        seconds, nanos,
     )
+    return F.when(ok, text)
 
 
-def local_datetime_field(m: Member) -> Decoded:
+def local_datetime_field(m: Member) -> Column:
     """A local date-time: ``YYYY-MM-DDThh:mm[:ss[.f]]`` with one to nine
     fraction digits (cut to microseconds) and an optional trailing ``Z``
     (dropped), or an array ``[y, m, d, h, mi(, s(, nanos))]``; null or missing
     gives null. Zone offsets, bare dates and a blank instead of ``T`` are
     faults, as are impossible dates."""
-    value = F.when(m.kind == F.lit("STRING"), _datetime_from_text(m.text)).when(
-        m.kind.startswith("ARRAY"), _datetime_from_array(m.value)
-    )
-    fault = F.when(~_absent(m.kind) & value.isNull(), F.lit(f"{m.name}: not a local date-time"))
-    return Decoded(value, fault)
+    text = F.when(m.kind == F.lit("STRING"), m.text).when(m.kind.startswith("ARRAY"), _array_as_text(m.value))
+    return _datetime_from_text(text)
+
+
+def field_fault(name: str, value: Column, kind: Column, sql_type: str) -> Column:
+    """The field's fault, from its decoded value and JSON type: a text field
+    fails on objects and arrays, a number on anything that did not convert, a
+    date-time on a present value that did not parse."""
+    what = {
+        "string": "not text",
+        "int": "not a 32-bit integer",
+        "double": "not a number",
+        "timestamp_ntz": "not a local date-time",
+    }[sql_type]
+    if sql_type in ("int", "double"):
+        failed = value.isNull()
+    else:
+        failed = ~_absent(kind) & value.isNull()
+    return F.when(failed, F.lit(f"{name}: {what}"))
 
 
 _DECODERS = {

@@ -16,13 +16,16 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shopstream.functions.jsonfields import (
+    CORRUPT,
     Member,
     field_decoder,
+    field_fault,
     is_json_object_text,
+    kind_from_text,
     member_kind,
     member_text,
-    member_value,
-    parse_json_value,
+    needs_json_type,
+    parse_record,
 )
 from shopstream.schemas import ORDER_FIELDS, PURCHASE_FIELDS, RECORD_ID, names
 
@@ -45,48 +48,64 @@ def decode_records(
     """Decode ``value_col`` into ``fields``; add ``decode_fault``.
 
     ``keep`` names the input columns to carry (default: all but the value).
-    The JSON text is parsed once per row; every field reads the parsed value.
+    The JSON text is parsed once per row. Each step below is its own
+    projection: a member's type and text are computed once and read by several
+    expressions of the next step, which keeps the generated code small.
     """
     keep = keep if keep is not None else [c for c in df.columns if c != value_col]
+    names_ = [name for name, _ in fields]
     raw = F.col(value_col)
-    # Each step is its own projection: the parsed record and each member are
-    # computed once and read by many expressions of the next step.
-    parsed = df.select(*keep, raw.alias("_raw"), parse_json_value(raw).alias("_rec"))
-    rec = F.col("_rec")
-    members = parsed.select(
-        *keep, "_raw", "_rec", *[member_value(rec, name).alias(f"_m{i}") for i, (name, _) in enumerate(fields)]
+    texts = df.select(*keep, raw.alias("_raw"), parse_record(raw, names_, "string").alias("_txt"))
+    ambiguous = F.lit(False)
+    for name, kind in fields:
+        ambiguous = ambiguous | F.coalesce(needs_json_type(F.col(f"_txt.`{name}`"), kind), F.lit(False))
+    # Only records with an ambiguous member are parsed again, into VARIANTs.
+    typed = texts.select(
+        *keep, "_raw", "_txt", ambiguous.alias("_amb"),
+        F.when(ambiguous, parse_record(F.col("_raw"), names_)).alias("_rec"),
     )
-    described = members.select(
-        *keep, "_raw", "_rec",
+    amb = F.col("_amb")
+    described = typed.select(
+        *keep,
+        "_raw",
+        F.col(f"_txt.{CORRUPT}").alias("_corrupt"),
         *[
             c
-            for i in range(len(fields))
+            for i, (name, kind) in enumerate(fields)
             for c in (
-                F.col(f"_m{i}"),
-                member_kind(F.col(f"_m{i}")).alias(f"_k{i}"),
-                member_text(F.col(f"_m{i}")).alias(f"_t{i}"),
+                F.col(f"_rec.`{name}`").alias(f"_m{i}"),
+                F.when(amb, member_kind(F.col(f"_rec.`{name}`")))
+                .otherwise(kind_from_text(F.col(f"_txt.`{name}`"), kind))
+                .alias(f"_k{i}"),
+                F.when(amb, member_text(F.col(f"_rec.`{name}`")))
+                .otherwise(F.col(f"_txt.`{name}`"))
+                .alias(f"_t{i}"),
             )
         ],
     )
-    decoded = {
-        name: field_decoder(kind)(Member(name, F.col(f"_m{i}"), F.col(f"_k{i}"), F.col(f"_t{i}")))
-        for i, (name, kind) in enumerate(fields)
-    }
-    field_fault = F.coalesce(*[d.fault for d in decoded.values()])
+    values = described.select(
+        *keep,
+        "_raw",
+        "_corrupt",
+        *[F.col(f"_k{i}") for i in range(len(fields))],
+        *[
+            field_decoder(kind)(Member(name, F.col(f"_m{i}"), F.col(f"_k{i}"), F.col(f"_t{i}"))).alias(name)
+            for i, (name, kind) in enumerate(fields)
+        ],
+    )
     raw = F.col("_raw")
+    first_fault = F.coalesce(
+        *[field_fault(name, F.col(f"`{name}`"), F.col(f"_k{i}"), kind) for i, (name, kind) in enumerate(fields)]
+    )
     fault = (
         F.when(raw.isNull(), F.lit(NULL_VALUE))
         .when(raw.rlike(r"^\s*$"), F.lit(BLANK_VALUE))
-        .when(rec.isNull(), F.lit(MALFORMED))
-        .when(F.is_variant_null(rec), F.lit(NULL_RECORD))
+        .when(F.col("_corrupt").isNull(), first_fault)
+        .when(F.trim(raw, F.lit(" \t\r\n")) == F.lit("null"), F.lit(NULL_RECORD))
         .when(~is_json_object_text(raw), F.lit(NOT_OBJECT))
-        .otherwise(field_fault)
-    )
-    out = described.select(
-        *keep,
-        *[d.value.alias(name) for name, d in decoded.items()],
-        fault.alias(FAULT),
+        .otherwise(F.lit(MALFORMED))
     )
+    out = values.select(*keep, *[F.col(f"`{n}`") for n in names_], fault.alias(FAULT))
     # Counting records and rejects also keeps Catalyst from pushing a filter on
     # the fault below the decoding, which would inline (and repeat) the whole
     # decoder inside the filter.

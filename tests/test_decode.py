@@ -5,7 +5,6 @@ from __future__ import annotations
 import datetime as dt
 
 import model
-import pytest
 from helpers import diff, read_rows, spark_rows
 
 from shopstream.operators.decode import decode_records
@@ -105,23 +104,24 @@ ODD_VALUES = [
 ]
 
 
-@pytest.mark.parametrize("value,expected", ODD_VALUES)
-def test_field_rules(spark, value, expected):
-    df = spark.createDataFrame([(value,)], "record_value string")
-    row = decode_records(df, ORDER_FIELDS).collect()[0].asDict()
-    rec, fault = model.try_decode(value, model.ORDER_FIELDS)
-    if expected is None:
-        assert row["decode_fault"] is not None
-        assert rec is None
-        return
-    assert row["decode_fault"] is None, row
-    for name, want in expected.items():
-        got = row[name]
-        if want == "nan":
-            assert got != got
-        else:
-            assert got == want, (name, got, want)
-    assert rec is not None
+def test_field_rules(spark):
+    df = spark.createDataFrame([(i, v) for i, (v, _) in enumerate(ODD_VALUES)], "i int, record_value string")
+    rows = {r["i"]: r.asDict() for r in decode_records(df, ORDER_FIELDS).collect()}
+    for i, (value, expected) in enumerate(ODD_VALUES):
+        row = rows[i]
+        rec, _ = model.try_decode(value, model.ORDER_FIELDS)
+        if expected is None:
+            assert row["decode_fault"] is not None, value
+            assert rec is None, value
+            continue
+        assert row["decode_fault"] is None, (value, row)
+        for name, want in expected.items():
+            got = row[name]
+            if want == "nan":
+                assert got != got, value
+            else:
+                assert got == want, (value, name, got, want)
+        assert rec is not None, value
 
 
 def test_purchase_fields_decode(spark):
