@@ -32,11 +32,28 @@ def table_path(tables_dir: str, name: str) -> str:
 
 
 def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
-    """A table by name, with its fixed schema (never inferred)."""
+    """A table by name, with its fixed schema (never inferred).
+
+    Decoding JSON is CPU-bound, so a table whose scan yields fewer splits
+    than the session has cores (a small file with few row groups) is spread
+    round-robin over all cores. A large table has far more splits than cores
+    and is read as it lies, with no extra shuffle."""
     reader = spark.read
     if name in _DDL:
         reader = reader.schema(_DDL[name])
-    return reader.parquet(table_path(tables_dir, name))
+    df = reader.parquet(table_path(tables_dir, name))
+    if name in (ORDER_LOG, PURCHASE_LOG, ORDER_SUBMISSIONS, PURCHASE_SUBMISSIONS):
+        df = spread_over_cores(df)
+    return df
+
+
+def spread_over_cores(df: DataFrame) -> DataFrame:
+    """Repartition round-robin to the session's parallelism when the scan has
+    fewer partitions than that; otherwise return ``df`` unchanged."""
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores)
+    return df
 
 
 def stream_table(
