@@ -12,14 +12,15 @@ two-level prefix sum instead:
    chunks never interleave.
 2. Within each chunk, a window gives the running sum (partitioned by
    customer *and* chunk, so a hot customer is spread over many tasks).
-3. Per chunk sums are aggregated (map-side partial aggregation), and a window
-   over the chunk sums of each customer gives the sum of all earlier chunks.
-   This table has one small row per (customer, chunk).
+3. A second window over the same partitioning gives each chunk's whole sum;
+   one small row per (customer, chunk) is kept, and a window over the chunk
+   sums of each customer gives the sum of all earlier chunks.
 4. The two are joined on (customer, chunk); the running total is the earlier
    chunks' sum plus the in-chunk running sum, wrapped to 32 bits.
 
 All sums are of residues in [0, 2^32) and are reduced per level, so no 64-bit
-overflow is possible for any realistic row count.
+overflow is possible for any realistic row count. The input is read by both
+levels; give a written table when it is expensive to compute.
 """
 
 from __future__ import annotations
@@ -45,16 +46,22 @@ def running_totals(
     chunk = F.floor(F.unix_micros(F.col("log_time")) / F.lit(chunk_seconds * 1_000_000)).cast("bigint")
     rows = rewards.withColumn("_chunk", chunk).withColumn("_res", unsigned32(F.col(points)))
 
+    # One shuffle by (customer, chunk) serves both windows: the running sum
+    # inside the chunk and the chunk's whole sum.
     in_chunk = Window.partitionBy(customer, "_chunk").orderBy(*ORDER).rowsBetween(Window.unboundedPreceding, 0)
-    rows = rows.withColumn("_local", F.sum("_res").over(in_chunk))
+    whole_chunk = Window.partitionBy(customer, "_chunk")
+    rows = rows.withColumn("_local", F.sum("_res").over(in_chunk)).withColumn(
+        "_chunk_sum", F.pmod(F.sum("_res").over(whole_chunk), F.lit(TWO_POW_32))
+    )
 
-    chunk_sums = rows.groupBy(customer, "_chunk").agg(F.pmod(F.sum("_res"), F.lit(TWO_POW_32)).alias("_sum"))
+    # One small row per (customer, chunk); the prefix over a customer's chunks
+    # is the sum of all earlier chunks.
+    chunk_sums = rows.select(customer, "_chunk", "_chunk_sum").distinct()
     earlier = Window.partitionBy(customer).orderBy("_chunk").rowsBetween(Window.unboundedPreceding, -1)
     offsets = chunk_sums.select(
-        customer, "_chunk", F.coalesce(F.sum("_sum").over(earlier), F.lit(0)).alias("_before")
+        customer, "_chunk", F.coalesce(F.sum("_chunk_sum").over(earlier), F.lit(0)).alias("_before")
     )
 
     joined = rows.join(offsets, on=[customer, "_chunk"], how="inner")
-    columns = [c for c in rewards.columns]
     total = wrap_int32(F.col("_before") + F.col("_local")).alias(out)
-    return joined.select(*[total if c == out else F.col(c) for c in columns])
+    return joined.select(*[total if c == out else F.col(c) for c in rewards.columns])

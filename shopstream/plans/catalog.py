@@ -61,21 +61,28 @@ def dedupe_purchase_log(spark: SparkSession, tables_dir: str) -> DataFrame:
     return jobs.stage(distinct_records(_purchase_log(spark, tables_dir)), folders.staged("purchase-log"))
 
 
+def _source_with_quarantine(spark, log: DataFrame, decoded: DataFrame, name: str, columns: list[str]) -> DataFrame:
+    """Decode once into a written table (with the fault), write the rejects
+    by key and reason to the quarantine, and return the accepted rows."""
+    folders = _folders(spark, name)
+    staged = jobs.stage(distinct_records(decoded), folders.staged("decoded"))
+    decode.rejected(staged, processors.RECORD).write.parquet(folders.quarantine(name))
+    return accepted(staged).select(*columns)
+
+
 def order_source(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Typed orders of the order topic; rejected records are written aside."""
     log = _order_log(spark, tables_dir)
-    processors.order_rejects(log).write.parquet(_folders(spark, "order-source").quarantine("orders-input"))
-    return decode.order_source(log)
+    return _source_with_quarantine(spark, log, decode.decode_orders(log), "orders-input", decode.ORDER_COLUMNS)
 
 
 def purchase_source(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Typed purchases of the purchase topic (cards as decoded); rejected
     records are written aside by key and reason only."""
     log = _purchase_log(spark, tables_dir)
-    decode.distinct_records(decode.rejected(decode.decode_purchases(log), processors.RECORD)).write.parquet(
-        _folders(spark, "purchase-source").quarantine("purchase-input")
+    return _source_with_quarantine(
+        spark, log, decode.decode_purchases(log), "purchase-input", decode.PURCHASE_COLUMNS
     )
-    return decode.purchase_source(log)
 
 
 def order_decode_rejects(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -206,8 +213,12 @@ def add_previous_points(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def running_reward_points(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each reward with its loyalty id's running total of points so far,
-    ordered by log time, partition and offset (32-bit wrap-around)."""
-    return running_totals(_rewards(spark, tables_dir))
+    ordered by log time, partition and offset (32-bit wrap-around).
+
+    The rewards are written once and read by both levels of the prefix sum,
+    so the topic is decoded once."""
+    rewards_table = jobs.stage(_rewards(spark, tables_dir), _folders(spark, "running-rewards").staged("rewards"))
+    return running_totals(rewards_table)
 
 
 def reward_balance_merge(spark: SparkSession, tables_dir: str) -> DataFrame:
