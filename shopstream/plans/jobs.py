@@ -23,7 +23,9 @@ from shopstream.config import (
     PURCHASE_INPUT,
     REWARDS_OUTPUT,
 )
+from shopstream.operators import alerts as alert_ops
 from shopstream.operators import audit
+from shopstream.operators.decode import accepted, rejected
 from shopstream.operators import ingest as ingest_ops
 from shopstream.operators.encode import alert_json, order_json, purchase_json
 from shopstream.plans import processors
@@ -72,13 +74,17 @@ def order_alert_job(
 ) -> DataFrame:
     """The order processor over a whole topic.
 
-    Undecodable records go to the quarantine; each decoded order is logged;
-    alerts are written to the alerts topic and logged. Returns the alerts with
-    their source records."""
-    processors.order_rejects(log).write.parquet(folders.quarantine(ORDERS_INPUT))
-    orders = processors.orders(log)
+    The topic is decoded once into a written table. From it, undecodable
+    records go to the quarantine, each decoded order is logged, and alerts are
+    written to the alerts topic and logged. Returns the alerts with their
+    source records."""
+    decoded = stage(processors.decoded_orders(log), folders.staged("decoded-orders"))
+    rejected(decoded, processors.RECORD).write.parquet(folders.quarantine(ORDERS_INPUT))
+    orders = accepted(decoded)
     write_lines(orders.select(audit.received_order_line().alias("line")), folders.log("received-orders"))
-    alerts = stage(processors.order_alerts(log, threshold), folders.staged("order-alerts"))
+    hv = alert_ops.high_value(orders, threshold).select(*processors.RECORD, "orderId", "total")
+    alerts = stage(hv.select(*processors.RECORD, *alert_ops.order_alert_columns(threshold)),
+                   folders.staged("order-alerts"))
     write_alerts(alerts, folders)
     return alerts
 
@@ -88,12 +94,14 @@ def purchase_fanout_job(
 ) -> DataFrame:
     """The purchase processor over a whole topic.
 
-    Cards are masked once, before anything is written; undecodable and
-    null-card records go to the quarantine by key and reason. Every masked
-    purchase goes to the masked topic and earns a reward; high-value ones
-    alert. Returns one row per written record with its ``output_topic``."""
-    processors.purchase_rejects(log).write.parquet(folders.quarantine(PURCHASE_INPUT))
-    masked = stage(processors.masked_purchases(log), folders.staged("masked-purchases"))
+    The topic is decoded once, cards masked before anything is written, into
+    a written table. Undecodable and null-card records go to the quarantine by
+    key and reason. Every masked purchase goes to the masked topic and earns a
+    reward; high-value ones alert. Returns one row per written record with its
+    ``output_topic``."""
+    decoded = stage(processors.decoded_masked_purchases(log), folders.staged("decoded-purchases"))
+    masked, quarantine = processors.split_purchases(decoded)
+    quarantine.write.parquet(folders.quarantine(PURCHASE_INPUT))
     write_lines(audit.masked_purchase_log(masked), folders.log("masked-purchases"))
     outputs = stage(processors.purchase_fanout(masked, threshold), folders.staged("purchase-outputs"))
     for topic in (MASKED_PURCHASES_OUTPUT, REWARDS_OUTPUT, ALERTS_OUTPUT):

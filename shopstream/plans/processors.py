@@ -22,7 +22,7 @@ from shopstream.config import (
 from shopstream.operators import alerts as alert_ops
 from shopstream.operators.decode import accepted, decode_orders, decode_purchases, distinct_records, rejected
 from shopstream.operators.encode import alert_json, purchase_json, reward_json
-from shopstream.operators.masking import CARD, mask_card, purchase_quarantine, require_card
+from shopstream.operators.masking import CARD, NULL_CARD_REASON, mask_card, purchase_quarantine, require_card
 from shopstream.operators.rewards import reward_record
 from shopstream.schemas import PURCHASE_FIELDS, names
 
@@ -59,6 +59,38 @@ def masked_purchases(log: DataFrame, on_error: str = "quarantine", extra: list[s
     return distinct_records(masked.select(*keep, *names(PURCHASE_FIELDS)))
 
 
+def decoded_orders(log: DataFrame) -> DataFrame:
+    """Every distinct order record, decoded, with its ``decode_fault``."""
+    return distinct_records(decode_orders(log))
+
+
+def decoded_masked_purchases(log: DataFrame, extra: list[str] | None = None) -> DataFrame:
+    """Every distinct purchase record, decoded, with its ``decode_fault`` and
+    the card already masked; ``card_missing`` flags a null card. No full card
+    number crosses the shuffle that removes copies."""
+    keep = RECORD + ["log_time"] + (extra or [])
+    decoded = decode_purchases(log)
+    return distinct_records(
+        decoded.select(
+            *keep,
+            *[mask_card(F.col(CARD)).alias(CARD) if n == CARD else F.col(n) for n in names(PURCHASE_FIELDS)],
+            F.col(CARD).isNull().alias("card_missing"),
+            "decode_fault",
+        )
+    )
+
+
+def split_purchases(decoded: DataFrame, extra: list[str] | None = None) -> tuple[DataFrame, DataFrame]:
+    """(masked purchases with a card, quarantine rows by key and reason) from
+    ``decoded_masked_purchases``."""
+    keep = RECORD + ["log_time"] + (extra or [])
+    ok = F.col("decode_fault").isNull() & ~F.col("card_missing")
+    masked = decoded.filter(ok).select(*keep, *names(PURCHASE_FIELDS))
+    reason = F.coalesce(F.col("decode_fault"), F.lit(NULL_CARD_REASON))
+    quarantine = decoded.filter(~ok).select(*RECORD, reason.alias("reason"))
+    return masked, quarantine
+
+
 def purchase_rejects(log: DataFrame) -> DataFrame:
     """Undecodable and null-card purchase records, by key and reason only."""
     return distinct_records(purchase_quarantine(decode_purchases(log), RECORD))
