@@ -94,7 +94,7 @@ def test_restart_continues_totals_and_drops_copies(spark, data_root):
     work = tempfile.mkdtemp(prefix="resume-test-")
     settings = ProcessorSettings(topics_root=f"{work}/topics", checkpoint_root=f"{work}/checkpoints")
     log = read_table(spark, tables, "purchase_log")
-    cutoff = F.col("log_time") < F.to_utc_timestamp(F.lit("2025-02-15 00:00:00"), "UTC")
+    cutoff = F.col("log_time") < F.expr("timestamp'2025-02-15T00:00:00Z'")
     log.filter(cutoff).write.parquet(f"{work}/landing/d1")
 
     def run():
