@@ -59,12 +59,10 @@ def decode_records(
     ambiguous = F.lit(False)
     for name, kind in fields:
         ambiguous = ambiguous | F.coalesce(needs_json_type(F.col(f"_txt.`{name}`"), kind), F.lit(False))
-    # Only records with an ambiguous member are parsed again, into VARIANTs.
-    typed = texts.select(
-        *keep, "_raw", "_txt", ambiguous.alias("_amb"),
-        F.when(ambiguous, parse_record(F.col("_raw"), names_)).alias("_rec"),
-    )
+    flagged = texts.select(*keep, "_raw", "_txt", ambiguous.alias("_amb"))
     amb = F.col("_amb")
+    # Only records with an ambiguous member are parsed again, into VARIANTs.
+    typed = flagged.select(*keep, "_raw", "_txt", "_amb", F.when(amb, parse_record(F.col("_raw"), names_)).alias("_rec"))
     described = typed.select(
         *keep,
         "_raw",
