@@ -32,7 +32,6 @@ REWARD_ROW_DDL = (
 STATE_DDL = "residue long"
 _TWO_32 = 1 << 32
 _TWO_31 = 1 << 31
-ORDER = ["log_time", "log_partition", "log_offset"]
 
 
 def advance_totals(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
@@ -40,9 +39,12 @@ def advance_totals(key: tuple, batches: Iterator[pd.DataFrame], state: GroupStat
     frames = list(batches)
     if not frames:
         return
-    rows = pd.concat(frames, ignore_index=True).sort_values(ORDER, kind="stable")
+    rows = frames[0] if len(frames) == 1 else pd.concat(frames, ignore_index=True)
+    # lexsort sorts by the last key first: time, then partition, then offset.
+    order = np.lexsort((rows["log_offset"].to_numpy(), rows["log_partition"].to_numpy(), rows["log_time"].to_numpy()))
+    rows = rows.iloc[order].reset_index(drop=True)
     start = int(state.get[0]) if state.exists else 0
-    earned = np.mod(rows["currentRewardPoints"].astype("int64").to_numpy(), _TWO_32)
+    earned = np.mod(rows["currentRewardPoints"].to_numpy(dtype="int64"), _TWO_32)
     residues = np.mod(start + np.cumsum(earned), _TWO_32)
     rows["totalRewardPoints"] = (np.mod(residues + _TWO_31, _TWO_32) - _TWO_31).astype("int32")
     state.update((int(residues[-1]),))
