@@ -13,49 +13,27 @@ member whose text is ambiguous between JSON types (text that starts like an
 object or array, a quantity that is not an integer, a time given as an array)
 makes the record be parsed a second time into VARIANTs, whose JSON types
 (``schema_of_variant``) make the rules exact. All of it stays on the JVM.
-Each decoder returns the decoded value; a field's fault is derived from its
-value and type in a later projection, so each value expression is generated
-once.
+
+The rules are written as Spark SQL expression text over named columns: a
+member's JSON type ``k``, its text ``t`` and its VARIANT ``m``. A plan is then
+built with one call per projection, however many fields a record has.
 """
 
 from __future__ import annotations
 
-from dataclasses import dataclass
-
-from pyspark.sql import Column
-from pyspark.sql import functions as F
-
-from shopstream.functions.intmath import INT_MAX, INT_MIN
+CORRUPT = "_corrupt"
 
 # Local date-time text: date, 'T', hours and minutes, optional seconds with an
 # optional fraction of one to nine digits, and an optional trailing 'Z'.
-_DATETIME_PATTERN = (
-    r"^([0-9]{4})-([0-9]{2})-([0-9]{2})T([0-9]{2}):([0-9]{2})"
-    r"(?::([0-9]{2})(?:\.([0-9]{1,9}))?)?Z?$"
-)
+DATETIME_TEXT = "^[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}(:[0-9]{2}([.][0-9]{1,9})?)?Z?$"
 # Text accepted as an int: optional sign and digits.
-_INTEGER_TEXT = r"^[+-]?[0-9]+$"
-# Text accepted as a double: a decimal number, optionally with an exponent, or NaN.
-_DECIMAL_TEXT = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?$"
-
-_NUMBER_TYPES = ("BIGINT", "DOUBLE", "FLOAT")
-
-
-@dataclass(frozen=True)
-class Member:
-    """One member of a parsed record, read once: its VARIANT value, its JSON
-    type (null when absent, ``VOID`` for JSON null) and its text form."""
-
-    name: str
-    value: Column
-    kind: Column
-    text: Column
+INTEGER_TEXT = "^[+-]?[0-9]+$"
+# Text accepted as a double: a decimal number, optionally with an exponent (or NaN).
+DECIMAL_TEXT = "^[+-]?([0-9]+([.][0-9]*)?|[.][0-9]+)([eE][+-]?[0-9]+)?$"
 
-
-CORRUPT = "_corrupt"
 # Strict JSON: no single quotes, no NaN or Infinity literals; a record that is
 # not a JSON object, or not valid JSON, is captured in the corrupt column.
-_JSON_OPTIONS = {
+JSON_OPTIONS = {
     "mode": "PERMISSIVE",
     "allowSingleQuotes": "false",
     "allowNonNumericNumbers": "false",
@@ -67,178 +45,136 @@ _JSON_OPTIONS = {
     "columnNameOfCorruptRecord": CORRUPT,
 }
 
+_INT_RANGE = "BETWEEN -2147483648 AND 2147483647"
+_NUMBER = "({k} IN ('BIGINT', 'DOUBLE', 'FLOAT') OR {k} LIKE 'DECIMAL%')"
+_ABSENT = "({k} IS NULL OR {k} = 'VOID')"
+
+
+def quoted(name: str) -> str:
+    return "`" + name.replace("`", "``") + "`"
 
-def parse_record(value: Column, names: list[str], as_type: str = "variant") -> Column:
-    """The record's known fields as a struct (of VARIANTs, or of their JSON
-    text with ``as_type="string"``), plus ``_corrupt`` holding the record when
-    it is not a valid JSON object."""
-    schema = ", ".join(f"`{n}` {as_type}" for n in names) + f", `{CORRUPT}` string"
-    return F.from_json(value, schema, _JSON_OPTIONS)
 
+def parse_record_sql(value: str, names: list[str], as_type: str = "variant") -> str:
+    """``from_json`` of the record into its known fields (VARIANTs, or their
+    JSON text with ``as_type="string"``) plus ``_corrupt`` holding a record
+    that is not a valid JSON object."""
+    schema = ", ".join(f"{quoted(n)} {as_type}" for n in names) + f", {quoted(CORRUPT)} string"
+    options = ", ".join(f"'{k}', '{v}'" for k, v in JSON_OPTIONS.items())
+    return f"from_json({value}, '{schema}', map({options}))"
 
-def needs_json_type(text: Column, sql_type: str) -> Column:
+
+def needs_json_type_sql(text: str, sql_type: str) -> str:
     """True when a member's JSON text does not settle its rule by itself."""
-    first = F.substring(text, 1, 1)
     if sql_type == "string":
-        return first.isin("{", "[")
+        return f"coalesce(substring({text}, 1, 1) IN ('{{', '['), false)"
     if sql_type == "int":
-        return text.isNotNull() & ~text.rlike(r"^-?[0-9]+$")
+        return f"coalesce({text} IS NOT NULL AND NOT {text} RLIKE '^-?[0-9]+$', false)"
     if sql_type == "timestamp_ntz":
-        return first == F.lit("[")
-    return F.lit(False)
+        return f"coalesce(substring({text}, 1, 1) = '[', false)"
+    return "false"
 
 
-def kind_from_text(text: Column, sql_type: str) -> Column:
+def kind_from_text_sql(text: str, sql_type: str) -> str:
     """The JSON type a member's rule needs, for text that settles it: any
     JSON type whose text reads the same decodes the same."""
     if sql_type == "int":
-        return F.when(text.isNotNull(), F.lit("BIGINT"))
+        return f"CASE WHEN {text} IS NOT NULL THEN 'BIGINT' END"
     if sql_type == "double":
-        return F.when(text.rlike(_DECIMAL_TEXT), F.lit("DOUBLE")).when(text.isNotNull(), F.lit("STRING"))
-    return F.when(text.isNotNull(), F.lit("STRING"))
-
-
-def is_json_object_text(value: Column) -> Column:
-    """True when valid JSON text starts with an object (leading JSON blanks allowed)."""
-    return value.rlike(r"^[ \t\r\n]*\{")
+        return f"CASE WHEN {text} RLIKE '{DECIMAL_TEXT}' THEN 'DOUBLE' WHEN {text} IS NOT NULL THEN 'STRING' END"
+    return f"CASE WHEN {text} IS NOT NULL THEN 'STRING' END"
 
 
-def member_kind(value: Column) -> Column:
-    return F.schema_of_variant(value)
+def text_value_sql(k: str, t: str, m: str) -> str:
+    """A text field: a JSON string byte for byte; a number or boolean as its
+    JSON text; null or missing as null; an object or array has no value."""
+    number = _NUMBER.format(k=k)
+    return f"CASE WHEN {k} IN ('STRING', 'BOOLEAN') OR {number} THEN {t} END"
+
+
+def int_value_sql(k: str, t: str, m: str) -> str:
+    """A 32-bit int: an integer in range, a fraction truncated toward zero
+    (the fraction itself in int range), or text holding an integer; null or
+    missing gives 0."""
+    as_double = f"try_variant_get({m}, '$', 'double')"
+    return (
+        f"CASE WHEN {_ABSENT.format(k=k)} THEN 0 "
+        f"WHEN {k} = 'BIGINT' AND try_cast({t} AS BIGINT) {_INT_RANGE} THEN CAST(try_cast({t} AS BIGINT) AS INT) "
+        f"WHEN ({k} LIKE 'DECIMAL%' OR {k} IN ('DOUBLE', 'FLOAT')) "
+        f"AND {as_double} BETWEEN -2147483648.0D AND 2147483647.0D THEN CAST({as_double} AS INT) "
+        f"WHEN {k} = 'STRING' AND {t} RLIKE '{INTEGER_TEXT}' AND try_cast({t} AS BIGINT) {_INT_RANGE} "
+        f"THEN CAST(try_cast({t} AS BIGINT) AS INT) END"
+    )
 
 
-def member_text(value: Column) -> Column:
-    return F.try_variant_get(value, "$", "string")
+def double_value_sql(k: str, t: str, m: str) -> str:
+    """A double: any JSON number, or text holding a decimal number or NaN; null
+    or missing gives 0.0. Numbers go through their decimal text so the double
+    is the nearest one to what was written."""
+    return (
+        f"CASE WHEN {_ABSENT.format(k=k)} THEN 0.0D "
+        f"WHEN {_NUMBER.format(k=k)} THEN try_cast({t} AS DOUBLE) "
+        f"WHEN {k} = 'STRING' AND ({t} RLIKE '{DECIMAL_TEXT}' OR {t} = 'NaN') THEN try_cast({t} AS DOUBLE) END"
+    )
 
 
-def _is_number(kind: Column) -> Column:
-    return kind.isin(*_NUMBER_TYPES) | kind.startswith("DECIMAL")
+def datetime_text_sql(k: str, t: str, m: str) -> str:
+    """The text a local date-time is parsed from: the JSON string itself, or
+    an array ``[y, m, d, h, mi(, s(, nanos))]`` of integers written as that
+    text, so one parser serves both forms."""
+    a = f"try_variant_get({m}, '$', 'array<int>')"
 
+    def part(i: int, width: int) -> str:
+        return f"lpad(CAST(element_at({a}, {i}) AS STRING), {width}, '0')"
 
-def _absent(kind: Column) -> Column:
-    return kind.isNull() | (kind == F.lit("VOID"))
+    from_array = (
+        f"CASE WHEN size({a}) BETWEEN 5 AND 7 AND forall({a}, x -> x BETWEEN 0 AND 999999999) "
+        f"AND element_at({a}, 1) BETWEEN 0 AND 9999 THEN concat("
+        f"{part(1, 4)}, '-', {part(2, 2)}, '-', {part(3, 2)}, 'T', {part(4, 2)}, ':', {part(5, 2)}, "
+        f"CASE WHEN size({a}) >= 6 THEN concat(':', {part(6, 2)}) ELSE '' END, "
+        f"CASE WHEN size({a}) = 7 THEN concat('.', {part(7, 9)}) ELSE '' END) END"
+    )
+    return f"CASE WHEN {k} = 'STRING' THEN {t} WHEN {k} LIKE 'ARRAY%' THEN {from_array} END"
 
 
-def text_field(m: Member) -> Column:
-    """A text field: a JSON string byte for byte; a number or boolean as its
-    JSON text; null or missing as null; an object or array is a fault."""
-    scalar = (m.kind == F.lit("STRING")) | (m.kind == F.lit("BOOLEAN")) | _is_number(m.kind)
-    return F.when(scalar, m.text)
-
-
-def int_field(m: Member) -> Column:
-    """A 32-bit int field: an integer in range, a fraction truncated toward zero
-    (the fraction itself must lie in int range), or text holding an integer;
-    null or missing gives 0."""
-    kind = m.kind
-    as_long = m.text.try_cast("bigint")
-    as_double = F.try_variant_get(m.value, "$", "double")
-    text_long = F.when(m.text.rlike(_INTEGER_TEXT), m.text.try_cast("bigint"))
-    fractional = kind.startswith("DECIMAL") | kind.isin("DOUBLE", "FLOAT")
-    value = (
-        F.when(_absent(kind), F.lit(0))
-        .when((kind == F.lit("BIGINT")) & as_long.between(INT_MIN, INT_MAX), as_long.cast("int"))
-        .when(
-            fractional & as_double.between(float(INT_MIN), float(INT_MAX)),
-            as_double.cast("int"),
-        )
-        .when((kind == F.lit("STRING")) & text_long.between(INT_MIN, INT_MAX), text_long.cast("int"))
-    )
-    return value
-
-
-def double_field(m: Member) -> Column:
-    """A double field: any JSON number, or text holding a decimal number or NaN;
-    null or missing gives 0.0. Numbers go through their decimal text so the
-    double is the nearest one to what was written."""
-    kind = m.kind
-    text_ok = m.text.rlike(_DECIMAL_TEXT) | (m.text == F.lit("NaN"))
-    value = (
-        F.when(_absent(kind), F.lit(0.0))
-        .when(_is_number(kind), m.text.try_cast("double"))
-        .when((kind == F.lit("STRING")) & text_ok, m.text.try_cast("double"))
+def datetime_value_sql(x: str) -> str:
+    """``YYYY-MM-DDThh:mm[:ss[.f]]`` with one to nine fraction digits (cut to
+    microseconds) and an optional trailing ``Z`` (dropped), read by fixed
+    positions; impossible dates and times give null."""
+    seconds = f"CASE WHEN substring({x}, 17, 1) = ':' THEN substring({x}, 18, 2) ELSE '00' END"
+    micros = (
+        f"CASE WHEN substring({x}, 20, 1) = '.' "
+        f"THEN rpad(replace(substring({x}, 21, 6), 'Z', ''), 6, '0') ELSE '000000' END"
     )
-    return value
-
-
-def _datetime_from_text(text: Column) -> Column:
-    """Parse validated local date-time text by fixed positions:
-    ``YYYY-MM-DDThh:mm`` then optional ``:ss`` then optional ``.f``."""
-    has_seconds = F.substring(text, 17, 1) == F.lit(":")
-    seconds = F.when(has_seconds, F.substring(text, 18, 2)).otherwise(F.lit("00"))
-    has_fraction = F.substring(text, 20, 1) == F.lit(".")
-    digits = F.regexp_replace(F.substring(text, 21, 6), "Z", "")
-    micros = F.when(has_fraction, F.rpad(digits, 6, "0")).otherwise(F.lit("000000"))
-    sec = F.concat(seconds, F.lit("."), micros).cast("decimal(8,6)")
-    ok = (
-        text.rlike(_DATETIME_PATTERN)
-        & (F.substring(text, 12, 2).cast("int") <= 23)
-        & (F.substring(text, 15, 2).cast("int") <= 59)
-        & (seconds.cast("int") <= 59)
+    return (
+        f"CASE WHEN {x} RLIKE '{DATETIME_TEXT}' AND CAST(substring({x}, 12, 2) AS INT) <= 23 "
+        f"AND CAST(substring({x}, 15, 2) AS INT) <= 59 AND CAST({seconds} AS INT) <= 59 "
+        f"THEN try_make_timestamp_ntz(CAST(substring({x}, 1, 4) AS INT), CAST(substring({x}, 6, 2) AS INT), "
+        f"CAST(substring({x}, 9, 2) AS INT), CAST(substring({x}, 12, 2) AS INT), "
+        f"CAST(substring({x}, 15, 2) AS INT), CAST(concat({seconds}, '.', {micros}) AS DECIMAL(8,6))) END"
     )
-    return F.when(
-        ok,
-        F.try_make_timestamp_ntz(
-            F.substring(text, 1, 4).cast("int"), F.substring(text, 6, 2).cast("int"),
-            F.substring(text, 9, 2).cast("int"), F.substring(text, 12, 2).cast("int"),
-            F.substring(text, 15, 2).cast("int"), sec,
-        ),
-    )
-
 
-def _array_as_text(value: Column) -> Column:
-    """``[y, m, d, h, mi(, s(, nanos))]`` of integers as date-time text, so one
-    parser serves both forms; anything else gives null."""
-    arr = F.try_variant_get(value, "$", "array<int>")
-    n = F.size(arr)
 
-    def part(i: int, width: int) -> Column:
-        return F.lpad(F.element_at(arr, i).cast("string"), width, "0")
+_VALUE_SQL = {"string": text_value_sql, "int": int_value_sql, "double": double_value_sql}
 
-    seconds = F.when(n >= 6, F.concat(F.lit(":"), part(6, 2))).otherwise(F.lit(""))
-    nanos = F.when(n >= 7, F.concat(F.lit("."), part(7, 9))).otherwise(F.lit(""))
-    ok = n.between(5, 7) & F.forall(arr, lambda x: x.between(0, 999999999)) & F.element_at(arr, 1).between(0, 9999)
-    text = F.concat(
-        part(1, 4), F.lit("-"), part(2, 2), F.lit("-"), part(3, 2), F.lit("T"), part(4, 2), F.lit(":"), part(5, 2),
-        seconds, nanos,
-    )
-    return F.when(ok, text)
+_FAULT_TEXT = {
+    "string": "not text",
+    "int": "not a 32-bit integer",
+    "double": "not a number",
+    "timestamp_ntz": "not a local date-time",
+}
 
 
-def local_datetime_field(m: Member) -> Column:
-    """A local date-time: ``YYYY-MM-DDThh:mm[:ss[.f]]`` with one to nine
-    fraction digits (cut to microseconds) and an optional trailing ``Z``
-    (dropped), or an array ``[y, m, d, h, mi(, s(, nanos))]``; null or missing
-    gives null. Zone offsets, bare dates and a blank instead of ``T`` are
-    faults, as are impossible dates."""
-    text = F.when(m.kind == F.lit("STRING"), m.text).when(m.kind.startswith("ARRAY"), _array_as_text(m.value))
-    return _datetime_from_text(text)
+def value_sql(sql_type: str, k: str, t: str, m: str) -> str:
+    return _VALUE_SQL[sql_type](k, t, m)
 
 
-def field_fault(name: str, value: Column, kind: Column, sql_type: str) -> Column:
+def field_fault_sql(name: str, value: str, k: str, sql_type: str) -> str:
     """The field's fault, from its decoded value and JSON type: a text field
     fails on objects and arrays, a number on anything that did not convert, a
     date-time on a present value that did not parse."""
-    what = {
-        "string": "not text",
-        "int": "not a 32-bit integer",
-        "double": "not a number",
-        "timestamp_ntz": "not a local date-time",
-    }[sql_type]
+    reason = f"{name}: {_FAULT_TEXT[sql_type]}"
     if sql_type in ("int", "double"):
-        failed = value.isNull()
+        failed = f"{value} IS NULL"
     else:
-        failed = ~_absent(kind) & value.isNull()
-    return F.when(failed, F.lit(f"{name}: {what}"))
-
-
-_DECODERS = {
-    "string": text_field,
-    "int": int_field,
-    "double": double_field,
-    "timestamp_ntz": local_datetime_field,
-}
-
-
-def field_decoder(kind: str):
-    return _DECODERS[kind]
+        failed = f"NOT {_ABSENT.format(k=k)} AND {value} IS NULL"
+    return f"CASE WHEN {failed} THEN '{reason}' END"

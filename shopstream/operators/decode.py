@@ -17,15 +17,14 @@ from pyspark.sql import functions as F
 
 from shopstream.functions.jsonfields import (
     CORRUPT,
-    Member,
-    field_decoder,
-    field_fault,
-    is_json_object_text,
-    kind_from_text,
-    member_kind,
-    member_text,
-    needs_json_type,
-    parse_record,
+    datetime_text_sql,
+    datetime_value_sql,
+    field_fault_sql,
+    kind_from_text_sql,
+    needs_json_type_sql,
+    parse_record_sql,
+    quoted,
+    value_sql,
 )
 from shopstream.schemas import ORDER_FIELDS, PURCHASE_FIELDS, RECORD_ID, names
 
@@ -48,62 +47,56 @@ def decode_records(
     """Decode ``value_col`` into ``fields``; add ``decode_fault``.
 
     ``keep`` names the input columns to carry (default: all but the value).
-    The JSON text is parsed once per row. Each step below is its own
+    The JSON text is parsed once per row (twice only for the rare record with
+    a member whose JSON type its text leaves open). Each step below is its own
     projection: a member's type and text are computed once and read by several
     expressions of the next step, which keeps the generated code small.
     """
     keep = keep if keep is not None else [c for c in df.columns if c != value_col]
+    kq = [quoted(c) for c in keep]
     names_ = [name for name, _ in fields]
-    raw = F.col(value_col)
-    texts = df.select(*keep, raw.alias("_raw"), parse_record(raw, names_, "string").alias("_txt"))
-    ambiguous = F.lit(False)
-    for name, kind in fields:
-        ambiguous = ambiguous | F.coalesce(needs_json_type(F.col(f"_txt.`{name}`"), kind), F.lit(False))
-    flagged = texts.select(*keep, "_raw", "_txt", ambiguous.alias("_amb"))
-    amb = F.col("_amb")
-    # Only records with an ambiguous member are parsed again, into VARIANTs.
-    typed = flagged.select(*keep, "_raw", "_txt", "_amb", F.when(amb, parse_record(F.col("_raw"), names_)).alias("_rec"))
-    described = typed.select(
-        *keep,
-        "_raw",
-        F.col(f"_txt.{CORRUPT}").alias("_corrupt"),
-        *[
-            c
-            for i, (name, kind) in enumerate(fields)
-            for c in (
-                F.col(f"_rec.`{name}`").alias(f"_m{i}"),
-                F.when(amb, member_kind(F.col(f"_rec.`{name}`")))
-                .otherwise(kind_from_text(F.col(f"_txt.`{name}`"), kind))
-                .alias(f"_k{i}"),
-                F.when(amb, member_text(F.col(f"_rec.`{name}`")))
-                .otherwise(F.col(f"_txt.`{name}`"))
-                .alias(f"_t{i}"),
-            )
-        ],
+    texts = df.selectExpr(
+        *kq, f"{quoted(value_col)} AS _raw", f"{parse_record_sql(quoted(value_col), names_, 'string')} AS _txt"
     )
-    values = described.select(
-        *keep,
-        "_raw",
-        "_corrupt",
-        *[F.col(f"_k{i}") for i in range(len(fields))],
-        *[
-            field_decoder(kind)(Member(name, F.col(f"_m{i}"), F.col(f"_k{i}"), F.col(f"_t{i}"))).alias(name)
-            for i, (name, kind) in enumerate(fields)
-        ],
+    ambiguous = " OR ".join(needs_json_type_sql(f"_txt.{quoted(n)}", kind) for n, kind in fields)
+    flagged = texts.selectExpr(*kq, "_raw", "_txt", f"({ambiguous}) AS _amb")
+    typed = flagged.selectExpr(
+        *kq, "_raw", "_txt", "_amb", f"CASE WHEN _amb THEN {parse_record_sql('_raw', names_)} END AS _rec"
     )
+    members = []
+    for i, (name, kind) in enumerate(fields):
+        txt, member = f"_txt.{quoted(name)}", f"_rec.{quoted(name)}"
+        members += [
+            f"{member} AS _m{i}",
+            f"CASE WHEN _amb THEN schema_of_variant({member}) ELSE {kind_from_text_sql(txt, kind)} END AS _k{i}",
+            f"CASE WHEN _amb THEN try_variant_get({member}, '$', 'string') ELSE {txt} END AS _t{i}",
+        ]
+    described = typed.selectExpr(*kq, "_raw", f"_txt.{CORRUPT} AS _corrupt", *members)
+    prepared_cols = []
+    for i, (_, kind) in enumerate(fields):
+        prepared_cols += [f"_m{i}", f"_k{i}", f"_t{i}"]
+        if kind == "timestamp_ntz":
+            prepared_cols.append(f"{datetime_text_sql(f'_k{i}', f'_t{i}', f'_m{i}')} AS _x{i}")
+    prepared = described.selectExpr(*kq, "_raw", "_corrupt", *prepared_cols)
+    value_exprs = [
+        (datetime_value_sql(f"_x{i}") if kind == "timestamp_ntz" else value_sql(kind, f"_k{i}", f"_t{i}", f"_m{i}"))
+        + f" AS {quoted(name)}"
+        for i, (name, kind) in enumerate(fields)
+    ]
+    values = prepared.selectExpr(*kq, "_raw", "_corrupt", *[f"_k{i}" for i in range(len(fields))], *value_exprs)
+    first_fault = "coalesce(" + ", ".join(
+        field_fault_sql(name, quoted(name), f"_k{i}", kind) for i, (name, kind) in enumerate(fields)
+    ) + ")"
     raw = F.col("_raw")
-    first_fault = F.coalesce(
-        *[field_fault(name, F.col(f"`{name}`"), F.col(f"_k{i}"), kind) for i, (name, kind) in enumerate(fields)]
-    )
     fault = (
         F.when(raw.isNull(), F.lit(NULL_VALUE))
         .when(raw.rlike(r"^\s*$"), F.lit(BLANK_VALUE))
-        .when(F.col("_corrupt").isNull(), first_fault)
+        .when(F.col("_corrupt").isNull(), F.expr(first_fault))
         .when(F.trim(raw, F.lit(" \t\r\n")) == F.lit("null"), F.lit(NULL_RECORD))
-        .when(~is_json_object_text(raw), F.lit(NOT_OBJECT))
+        .when(~raw.rlike(r"^[ \t\r\n]*\{"), F.lit(NOT_OBJECT))
         .otherwise(F.lit(MALFORMED))
     )
-    out = values.select(*keep, *[F.col(f"`{n}`") for n in names_], fault.alias(FAULT))
+    out = values.select(*[F.col(c) for c in kq], *[F.col(quoted(n)) for n in names_], fault.alias(FAULT))
     # Counting records and rejects also keeps Catalyst from pushing a filter on
     # the fault below the decoding, which would inline (and repeat) the whole
     # decoder inside the filter.

@@ -75,12 +75,13 @@ def stream_table(
 def stream_folder(
     spark: SparkSession,
     folder: str,
-    ddl: str,
+    ddl,
     file_glob: str | None = None,
     max_files_per_trigger: int | None = None,
     recursive: bool = False,
 ) -> DataFrame:
-    """Parquet files landing in ``folder`` as a stream with a fixed schema.
+    """Parquet files landing in ``folder`` as a stream with a fixed schema
+    (DDL text or a StructType).
 
     ``recursive`` also picks up files landed in subfolders (one per delivery)."""
     reader = spark.readStream.schema(ddl)

@@ -75,8 +75,9 @@ def order_alert_stream(spark: SparkSession, tables_dir: str, threshold: float =
 def combined_alert_stream(spark: SparkSession, tables_dir: str, threshold: float = DEFAULT_THRESHOLD) -> DataFrame:
     """Both processors as streams, their alerts through one writer."""
     settings = settings_for(spark, "combined-alert-stream", threshold)
+    sp.await_all([sp.start_purchase_decoder(stream_table(spark, tables_dir, PURCHASE_LOG), settings, sp.AVAILABLE_NOW)])
     query = sp.start_combined_alerts(
-        stream_table(spark, tables_dir, ORDER_LOG), stream_table(spark, tables_dir, PURCHASE_LOG),
+        stream_table(spark, tables_dir, ORDER_LOG), sp.decoded_purchases_stream(spark, settings),
         settings, sp.AVAILABLE_NOW,
     )
     sp.await_all([query])
@@ -93,10 +94,12 @@ def _fanout_rows(spark: SparkSession, settings: ProcessorSettings) -> DataFrame:
 
 
 def purchase_fanout_stream(spark: SparkSession, tables_dir: str, threshold: float = DEFAULT_THRESHOLD) -> DataFrame:
-    """The purchase processor as one resumable stream per output topic."""
+    """The purchase processor as streams: one decoder, then one resumable
+    stream per output topic reading the decoded purchases."""
     settings = settings_for(spark, "purchase-fanout-stream", threshold)
     log = stream_table(spark, tables_dir, PURCHASE_LOG)
-    sp.await_all(sp.start_purchase_outputs(log, settings, sp.AVAILABLE_NOW))
+    sp.await_all([sp.start_purchase_decoder(log, settings, sp.AVAILABLE_NOW)])
+    sp.await_all(sp.start_purchase_outputs(sp.decoded_purchases_stream(spark, settings), settings, sp.AVAILABLE_NOW))
     return _fanout_rows(spark, settings)
 
 
@@ -183,16 +186,25 @@ def run_processors(spark: SparkSession, tables_dir: str, threshold: float = DEFA
 def start_processors(spark: SparkSession, tables_dir: str, settings: ProcessorSettings, trigger: str):
     """Start the order processor, the purchase processor and the listener.
 
-    The alerts topic has a single writer for both alert kinds; the listener
-    reads it as a stream with its own progress. With ``availableNow`` the
-    listener starts after the processors finish so that it sees every alert;
-    with a processing-time trigger all run side by side."""
+    The purchase topic is decoded once by a decoder query whose output the
+    purchase outputs and the alerts stream from. The alerts topic has a
+    single writer for both alert kinds; the listener reads it as a stream
+    with its own progress. With ``availableNow`` each stage starts when the
+    one it reads has finished; with a processing-time trigger all run side by
+    side."""
     order_log = stream_table(spark, tables_dir, ORDER_LOG)
     purchase_log = stream_table(spark, tables_dir, PURCHASE_LOG)
+    decoder = sp.start_purchase_decoder(purchase_log, settings, trigger)
+    if trigger == sp.AVAILABLE_NOW:
+        decoder.awaitTermination()
+    else:
+        decoder.processAllAvailable()  # the decoded folder exists before its readers start
+    decoded = sp.decoded_purchases_stream(spark, settings)
     queries = [
-        sp.start_combined_alerts(order_log, purchase_log, settings, trigger),
+        decoder,
+        sp.start_combined_alerts(order_log, decoded, settings, trigger),
         sp.start_order_rejects(order_log, settings, trigger),
-        *sp.start_purchase_outputs(purchase_log, settings, trigger, include_alerts=False),
+        *sp.start_purchase_outputs(decoded, settings, trigger, include_alerts=False),
     ]
     if trigger == sp.AVAILABLE_NOW:
         sp.await_all(queries)
