@@ -105,7 +105,10 @@ def purchase_fanout_job(
     write_lines(audit.masked_purchase_log(masked), folders.log("masked-purchases"))
     outputs = stage(processors.purchase_fanout(masked, threshold), folders.staged("purchase-outputs"))
     for topic in (MASKED_PURCHASES_OUTPUT, REWARDS_OUTPUT, ALERTS_OUTPUT):
-        append_topic(outputs.filter(F.col("output_topic") == topic).drop("output_topic"), folders.topic(topic))
+        rows = outputs.filter(F.col("output_topic") == topic).drop("output_topic")
+        if topic == ALERTS_OUTPUT:
+            rows = rows.withColumn("source", F.lit(alert_ops.PURCHASE_ALERT_SOURCE))
+        append_topic(rows.withColumn("input_topic", F.lit(PURCHASE_INPUT)), folders.topic(topic))
     alert_rows = outputs.filter(F.col("output_topic") == ALERTS_OUTPUT).select(
         "record_key", F.from_json("value", "alertId string, severity string, message string, source string").alias("a")
     )
