@@ -30,9 +30,13 @@ def java_double_text(value: Column) -> Column:
 def java_local_datetime_text(ts: Column) -> Column:
     """``LocalDateTime.toString``: ``YYYY-MM-DDThh:mm``, then ``:ss`` when the
     seconds or the fraction are non-zero, then the fraction as 3 or 6 digits,
-    the fewest that show it. Null prints ``null``."""
-    frac = F.date_format(ts, "SSSSSS")
-    secs = F.date_format(ts, "ss")
+    the fewest that show it. Null prints ``null``.
+
+    Built from the zone-free text of the local date-time (never through a
+    session time zone, which would shift times in a daylight-saving gap)."""
+    text = ts.cast("timestamp_ntz").cast("string")  # YYYY-MM-DD hh:mm:ss[.f]
+    frac = F.rpad(F.substring(text, 21, 6), 6, "0")
+    secs = F.substring(text, 18, 2)
     fraction = (
         F.when(frac == F.lit("000000"), F.lit(""))
         .when(F.substring(frac, 4, 3) == F.lit("000"), F.concat(F.lit("."), F.substring(frac, 1, 3)))
@@ -41,7 +45,8 @@ def java_local_datetime_text(ts: Column) -> Column:
     tail = F.when((secs == F.lit("00")) & (frac == F.lit("000000")), F.lit("")).otherwise(
         F.concat(F.lit(":"), secs, fraction)
     )
-    return F.coalesce(F.concat(F.date_format(ts, "yyyy-MM-dd'T'HH:mm"), tail), F.lit("null"))
+    head = F.concat(F.substring(text, 1, 10), F.lit("T"), F.substring(text, 12, 5))
+    return F.coalesce(F.concat(head, tail), F.lit("null"))
 
 
 def iso_local_datetime(ts: Column) -> Column:

@@ -253,3 +253,14 @@ def test_local_datetime_text(spark):
              (dt.datetime(2024, 1, 2, 3, 4, 5, 123456), "2024-01-02T03:04:05.123456"), (None, "null")]
     df = spark.createDataFrame([(c,) for c, _ in cases], "ts timestamp_ntz")
     assert [r[0] for r in df.select(java_local_datetime_text(F.col("ts"))).collect()] == [w for _, w in cases]
+
+
+def test_local_datetime_text_ignores_session_time_zone(spark):
+    # 02:33 on 2025-03-09 does not exist in New York (clocks jump to 03:00).
+    before = spark.conf.get("spark.sql.session.timeZone")
+    spark.conf.set("spark.sql.session.timeZone", "America/New_York")
+    try:
+        df = spark.createDataFrame([(dt.datetime(2025, 3, 9, 2, 33, 12, 627685),)], "ts timestamp_ntz")
+        assert df.select(java_local_datetime_text(F.col("ts"))).first()[0] == "2025-03-09T02:33:12.627685"
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", before)
