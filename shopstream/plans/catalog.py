@@ -13,7 +13,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shopstream.config import ALERTS_OUTPUT, DEFAULT_THRESHOLD, NULL_CARD_ERROR
+from shopstream.config import ALERTS_OUTPUT, DEFAULT_THRESHOLD
 from shopstream.operators import alerts as alert_ops
 from shopstream.operators import audit, decode, encode, ingest, rewards
 from shopstream.operators.decode import accepted, decode_purchases, distinct_records

@@ -71,6 +71,3 @@ REQUEST_ID = ["request_seq"]
 
 # Loyalty balances before the period, one row per loyalty id.
 BALANCES_DDL = "customerId string, previousTotalPoints int, updatedAt timestamp"
-
-# Keyed records as written to an output topic folder.
-ENVELOPE_DDL = "record_key string, value string"
