@@ -116,16 +116,23 @@ def rejected(decoded: DataFrame, keep: list[str]) -> DataFrame:
     return decoded.filter(F.col(FAULT).isNotNull()).select(*keep, F.col(FAULT).alias("reason"))
 
 
-def distinct_records(df: DataFrame, record_id: list[str] | None = None) -> DataFrame:
+def distinct_records(
+    df: DataFrame, record_id: list[str] | None = None, within: str | None = None, event_time: str = "log_time"
+) -> DataFrame:
     """One row per record: rows equal in the record id are copies of one record.
 
     Copies are equal in every column, so in batch a hash ``distinct`` over the
     whole row removes them (map-side partial aggregation, no sort). The record
     id is unique per record, so no key is hot. On a stream, dropping by id
     keeps only the ids seen so far as state (not whole rows), so copies
-    arriving in later micro-batches are dropped too.
+    arriving in later micro-batches are dropped too. That state grows with
+    the topic; ``within`` (e.g. ``"7 days"``) bounds it with a watermark on
+    ``event_time``: copies are matched within that horizon, and records older
+    than the watermark are dropped as late.
     """
     if df.isStreaming:
+        if within:
+            return df.withWatermark(event_time, within).dropDuplicatesWithinWatermark(record_id or RECORD_ID)
         return df.dropDuplicates(record_id or RECORD_ID)
     return df.distinct()
 

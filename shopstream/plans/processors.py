@@ -64,7 +64,9 @@ def decoded_orders(log: DataFrame) -> DataFrame:
     return distinct_records(decode_orders(log))
 
 
-def decoded_masked_purchases(log: DataFrame, extra: list[str] | None = None) -> DataFrame:
+def decoded_masked_purchases(
+    log: DataFrame, extra: list[str] | None = None, dedupe_within: str | None = None
+) -> DataFrame:
     """Every distinct purchase record, decoded, with its ``decode_fault`` and
     the card already masked; ``card_missing`` flags a null card. No full card
     number crosses the shuffle that removes copies."""
@@ -76,7 +78,8 @@ def decoded_masked_purchases(log: DataFrame, extra: list[str] | None = None) ->
             *[mask_card(F.col(CARD)).alias(CARD) if n == CARD else F.col(n) for n in names(PURCHASE_FIELDS)],
             F.col(CARD).isNull().alias("card_missing"),
             "decode_fault",
-        )
+        ),
+        within=dedupe_within,
     )
 
 

@@ -113,3 +113,20 @@ def test_restart_continues_totals_and_drops_copies(spark, data_root):
     cols = ["log_partition", "log_offset", "customerId", "totalRewardPoints"]
     assert 0 < first < len(got)
     assert keyed(got, cols) == keyed(want, cols)
+
+
+def test_bounded_dedupe_horizon_gives_same_outputs(spark, data_root):
+    tables = os.path.join(data_root, "sf0.001")
+    work = tempfile.mkdtemp(prefix="horizon-test-")
+    cols = ["output_topic", "log_partition", "log_offset", "record_key", "value"]
+    results = []
+    for horizon in (None, "30 days"):
+        settings = ProcessorSettings(topics_root=f"{work}/{horizon}/topics", checkpoint_root=f"{work}/{horizon}/ck",
+                                     dedupe_horizon=horizon)
+        log = stream_folder(spark, tables, TOPIC_LOG_DDL, file_glob="purchase_log.parquet")
+        sp.await_all([sp.start_purchase_decoder(log, settings, sp.AVAILABLE_NOW)])
+        sp.await_all(sp.start_purchase_outputs(sp.decoded_purchases_stream(spark, settings), settings,
+                                               sp.AVAILABLE_NOW))
+        rows = [r.asDict() for r in streams._fanout_rows(spark, settings).collect()]
+        results.append(keyed(strip_alert(rows), cols))
+    assert results[0] == results[1]
