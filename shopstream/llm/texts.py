@@ -68,3 +68,34 @@ def as_strings(data: np.ndarray, offsets: np.ndarray) -> pa.Array:
     return pa.Array.from_buffers(
         pa.large_string(), len(offsets) - 1, [None, pa.py_buffer(offsets.astype(np.int64)), pa.py_buffer(data)]
     )
+
+
+HASH_BASE = 0x9E3779B97F4A7C15
+_powers: dict[str, np.ndarray] = {}
+
+
+def powers(n: int) -> tuple[np.ndarray, np.ndarray]:
+    """The powers of the hash base from 0 to ``n`` modulo 2**64, and their inverses."""
+    if len(_powers.get("up", ())) <= n:
+        for name, base in (("up", HASH_BASE), ("down", pow(HASH_BASE, -1, 1 << 64))):
+            factors = np.full(max(n + 1, SLICE_BYTES + 1024), base, np.uint64)
+            factors[0] = 1
+            _powers[name] = np.multiply.accumulate(factors)
+    return _powers["up"], _powers["down"]
+
+
+def mixed(hashes: np.ndarray) -> np.ndarray:
+    """Spread what differs in any bit over all bits."""
+    hashes = (hashes ^ (hashes >> np.uint64(32))) * np.uint64(0xD6E8FEB86659FD93)
+    hashes = (hashes ^ (hashes >> np.uint64(32))) * np.uint64(0xD6E8FEB86659FD93)
+    return hashes ^ (hashes >> np.uint64(32))
+
+
+def run_hashes(values: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """A 64-bit hash of each run ``values[start:end]``, equal for equal runs wherever they lie."""
+    up, down = powers(len(values))
+    table = mixed(np.arange(1, 257, dtype=np.uint64))
+    symbols = table[values] if values.dtype == np.uint8 else values
+    sums = np.zeros(len(values) + 1, np.uint64)
+    np.cumsum(symbols * up[: len(values)], out=sums[1:])
+    return mixed((sums[ends] - sums[starts]) * down[starts] + (ends - starts).astype(np.uint64))
