@@ -20,7 +20,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 
 from shopstream.llm.bpe import encoder_definition, encoder_of, vocabulary_path
-from shopstream.llm.texts import read_documents, slices, starts_of, whole_text
+from shopstream.llm.texts import read_documents, schema_with, slices, starts_of, whole_text
 
 SEQUENCE_TOKENS = 4096
 OPEN_SEQUENCES = 64
@@ -118,7 +118,7 @@ def pack(pieces: DataFrame, tasks: int, size: int = SEQUENCE_TOKENS, most_open:
                 names=[*batch.schema.names, "sequence_id", "offset"],
             )
 
-    schema = pieces.schema.add("sequence_id", "long").add("offset", "long")
+    schema = schema_with(pieces, "sequence_id long, offset long")
     return pieces.repartition(tasks, "doc_id").sortWithinPartitions("doc_id", "piece").mapInArrow(place, schema)
 
 

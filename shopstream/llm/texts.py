@@ -13,6 +13,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 SLICE_BYTES = 4 << 20
 
@@ -26,6 +27,11 @@ def whole_text(column: str = "text") -> Column:
     return F.coalesce(F.col(column), F.lit("")).alias("text")
 
 
+def schema_with(df: DataFrame, more: str) -> StructType:
+    """The schema of ``df`` and, after its columns, those of the DDL text ``more``."""
+    return StructType([*df.schema.fields, *StructType.fromDDL(more).fields])
+
+
 def text_bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """All texts' UTF-8 bytes, and where each text starts and the last one ends."""
     if isinstance(texts, pa.ChunkedArray):
