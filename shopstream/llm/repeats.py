@@ -27,11 +27,13 @@ from shopstream.llm.staging import staged
 from shopstream.llm.texts import gather, mixed, powers, read_documents, schema_with, slices, starts_of, text_bytes, whole_text
 
 LENGTH = 200
+#: Finding anchors takes some hundred bytes of memory for each byte of text.
+SLICE = 1 << 20
 GRAM = 50
 #: Low bits of a sort key that hold the place of a gram; a task's slice of text is shorter than that.
 PLACE_BITS = 28
 #: Stretches of one anchor that a single task compares; those of busier anchors are compared string by string.
-STRETCHES_PER_TASK = 20_000
+STRETCHES_PER_TASK = 10_000
 #: Size of the bitmap that tells which documents cannot have a given kind of row.
 BITMAP_BITS = 22
 
@@ -81,7 +83,7 @@ def string_hashes(data: np.ndarray, at: np.ndarray) -> tuple[np.ndarray, np.ndar
 
 def find_stretches(documents: DataFrame) -> DataFrame:
     def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in slices(batches):
+        for batch in slices(batches, SLICE):
             text, start, count, anchor, whole = stretches(*text_bytes(batch.column("text")))
             columns = [pa.array(start), pa.array(count), pa.array(anchor.view(np.int64)), pa.array(whole.view(np.int64))]
             yield pa.RecordBatch.from_arrays([batch.column("doc_id").take(pa.array(text)), *columns], names=["doc_id", "start", "count", "anchor", "whole"])
@@ -152,7 +154,7 @@ def edge_spans(documents: DataFrame, unclear: DataFrame) -> DataFrame:
         return pd.DataFrame({"doc_id": group["doc_id"].to_numpy()[row], "start": begin[row] + place[first], "end": begin[row] + place[last] + LENGTH})
 
     def one_by_one(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in slices(batches, column="bytes"):
+        for batch in slices(batches, SLICE, column="bytes"):
             hashes, owner = string_hashes(*text_bytes(batch.column("bytes")))
             start = batch.column("start").to_numpy()[owner] + np.arange(len(owner)) - np.searchsorted(owner, owner)
             yield pa.RecordBatch.from_arrays(
@@ -196,7 +198,7 @@ def remove_repeats(documents: DataFrame) -> DataFrame:
     spans = staged(spans, "passage-spans")
 
     def remove(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in slices(batches):
+        for batch in slices(batches, SLICE):
             data, at = text_bytes(batch.column("text").fill_null(""))
             change = np.zeros(len(data) + 1, np.int32)
             lists = batch.column(batch.num_columns - 1)
