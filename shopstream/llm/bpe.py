@@ -31,7 +31,9 @@ from shopstream.llm.texts import as_strings, gather, read_documents, slices, sta
 
 LONG_WORD = 128
 NO_RANK = np.iinfo(np.int32).max
-KNOWN_PIECES = 400_000
+KNOWN_PIECES = 300_000
+#: Larger slices of text repeat more of their words.
+SLICE = 2 << 20
 NOTHING_KNOWN = (pa.array([], pa.large_string()), np.zeros(0, np.int32), np.zeros(0, np.int64))
 #: How the two kinds of vocabulary cut texts into words.
 WORDS = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
@@ -323,7 +325,7 @@ def tokens(documents: DataFrame, vocabulary: str, with_ids: bool = True) -> Data
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = encoder_of(definition.value)
-        for batch in slices(batches):
+        for batch in slices(batches, SLICE):
             ids, counts = encoder.encode_texts(batch.column("text"))
             at = starts_of(counts)
             decoded = encoder.decode(ids)

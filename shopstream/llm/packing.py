@@ -19,7 +19,7 @@ import pyarrow as pa
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 
-from shopstream.llm.bpe import encoder_definition, encoder_of, vocabulary_path
+from shopstream.llm.bpe import SLICE, encoder_definition, encoder_of, vocabulary_path
 from shopstream.llm.texts import read_documents, schema_with, slices, starts_of, whole_text
 
 SEQUENCE_TOKENS = 4096
@@ -75,7 +75,7 @@ def token_pieces(documents: DataFrame, vocabulary: str, size: int = SEQUENCE_TOK
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = encoder_of(definition.value)
-        for batch in slices(batches):
+        for batch in slices(batches, SLICE):
             ids, counts = encoder.encode_texts(batch.column("text"))
             at = starts_of(counts)
             ids = np.insert(ids, at[1:], END_OF_DOCUMENT).astype("<u4")

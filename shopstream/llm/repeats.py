@@ -28,12 +28,12 @@ from shopstream.llm.texts import gather, mixed, powers, read_documents, schema_w
 
 LENGTH = 200
 #: Finding anchors takes some hundred bytes of memory for each byte of text.
-SLICE = 1 << 20
+SLICE = 1 << 19
 GRAM = 50
 #: Low bits of a sort key that hold the place of a gram; a task's slice of text is shorter than that.
 PLACE_BITS = 28
 #: Stretches of one anchor that a single task compares; those of busier anchors are compared string by string.
-STRETCHES_PER_TASK = 10_000
+STRETCHES_PER_TASK = 5_000
 #: Size of the bitmap that tells which documents cannot have a given kind of row.
 BITMAP_BITS = 22
 
@@ -124,7 +124,7 @@ def edge_spans(documents: DataFrame, unclear: DataFrame) -> DataFrame:
     places = unclear.groupBy("doc_id").agg(F.collect_list(F.struct("start", "count", "anchor", "busy")).alias("places"))
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in slices(batches):
+        for batch in slices(batches, SLICE):
             data, at = text_bytes(batch.column("text"))
             rows = [(i, p["start"], p["count"], p["anchor"], p["busy"]) for i, ps in enumerate(batch.column("places").to_pylist()) for p in ps]
             text, start, count, anchor, busy = (np.array(c) for c in zip(*rows, strict=True))
