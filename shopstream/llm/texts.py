@@ -16,9 +16,13 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 SLICE_BYTES = 1 << 20
+ROWS_PER_BATCH = 1_000
 
 
 def read_documents(spark: SparkSession, tables_dir: str, name: str = "documents") -> DataFrame:
+    """A table of texts or vectors. Such rows are long, so the session hands
+    Python tasks fewer of them at a time than Spark would."""
+    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", ROWS_PER_BATCH)
     return spark.read.parquet(f"{tables_dir.rstrip('/')}/{name}.parquet")
 
 
