@@ -173,7 +173,8 @@ def repeated_spans(documents: DataFrame) -> DataFrame:
     """``doc_id, start, end`` (bytes) of repeated strings; spans may touch and overlap."""
     found = staged(find_stretches(documents), "passage-anchors")
     summary = found.groupBy("anchor").agg(F.count("*").alias("n"), F.min("whole").alias("low"), F.max("whole").alias("high")).where("n > 1")
-    several = staged(found.join(summary.selectExpr("anchor", "low = high AS equal"), "anchor"), "repeated-anchors")
+    summary = staged(summary.selectExpr("anchor", "low = high AS equal"), "anchor-counts")  # so that Spark can split busy anchors in the join
+    several = staged(found.join(summary, "anchor"), "repeated-anchors")
     kinds = several.where("NOT equal").groupBy("anchor", "whole").agg(F.count("*").alias("n"), F.min(F.struct("doc_id", "start", "count")).alias("one"))
     kinds = staged(kinds, "passage-kinds")
     busy = kinds.groupBy("anchor").agg((F.count("*") > STRETCHES_PER_TASK).alias("busy"))
