@@ -142,8 +142,10 @@ def starts_of_floats(values: np.ndarray) -> np.ndarray:
 
 def learn(texts: list[str], quality: np.ndarray) -> LineField:
     """Fit the field to labelled texts by gradient ascent on the likelihood of their lines' labels."""
-    data, at = text_bytes(pa.array(texts, pa.large_string()))
-    features, lengths, first = line_features(data, at)
+    batch = pa.RecordBatch.from_arrays([pa.array(texts, pa.string())], names=["text"])
+    parts = [line_features(*text_bytes(part.column("text"))) for part in slices([batch])]
+    features, lengths = (np.concatenate([part[i] for part in parts]) for i in (0, 1))
+    first = starts_of(np.concatenate([np.diff(part[2]) for part in parts]))
     cut = np.unique(np.concatenate([first, *[np.arange(a, b, TRAINING_LINES) for a, b in zip(first[:-1], first[1:], strict=True)]]))
     label = np.repeat(quality, np.diff(first)).astype(float)
     rows = with_neighbours(features, first)
