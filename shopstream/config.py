@@ -39,10 +39,6 @@ class ProcessorSettings:
     checkpoint_root: str
     threshold: float = DEFAULT_THRESHOLD
     trigger_interval: str = DEFAULT_TRIGGER_INTERVAL
-    # When set (e.g. "7 days"), streams match copies of a record only within
-    # this horizon of log time, which bounds their state; records later than
-    # the horizon are then dropped as late. None keeps every id seen (exact).
-    dedupe_horizon: str | None = None
 
     def topic(self, name: str) -> str:
         return f"{self.topics_root.rstrip('/')}/{name}"

@@ -23,13 +23,15 @@ from __future__ import annotations
 
 CORRUPT = "_corrupt"
 
+# These patterns stand in SQL text, which reads two backslashes as one; \\z is the
+# true end, where $ would also match before a last line break.
 # Local date-time text: date, 'T', hours and minutes, optional seconds with an
 # optional fraction of one to nine digits, and an optional trailing 'Z'.
-DATETIME_TEXT = "^[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}(:[0-9]{2}([.][0-9]{1,9})?)?Z?$"
+DATETIME_TEXT = "^[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}(:[0-9]{2}([.][0-9]{1,9})?)?Z?\\\\z"
 # Text accepted as an int: optional sign and digits.
-INTEGER_TEXT = "^[+-]?[0-9]+$"
+INTEGER_TEXT = "^[+-]?[0-9]+\\\\z"
 # Text accepted as a double: a decimal number, optionally with an exponent (or NaN).
-DECIMAL_TEXT = "^[+-]?([0-9]+([.][0-9]*)?|[.][0-9]+)([eE][+-]?[0-9]+)?$"
+DECIMAL_TEXT = "^[+-]?([0-9]+([.][0-9]*)?|[.][0-9]+)([eE][+-]?[0-9]+)?\\\\z"
 
 # Strict JSON: no single quotes, no NaN or Infinity literals; a record that is
 # not a JSON object, or not valid JSON, is captured in the corrupt column.
@@ -63,12 +65,21 @@ def parse_record_sql(value: str, names: list[str], as_type: str = "variant") ->
     return f"from_json({value}, '{schema}', map({options}))"
 
 
+def more_than_object_sql(value: str) -> str:
+    """True when text follows the record's JSON object. Only a record whose first
+    closing brace is not its end is parsed again, as the one member of an array."""
+    ends = f"instr({value}, '}}') < length(rtrim(' \\t\\r\\n', {value}))"
+    options = ", ".join(f"'{k}', '{v}'" for k, v in JSON_OPTIONS.items())
+    members = f"from_json(concat('[', {value}, ']'), 'array<string>', map({options}))"
+    return f"({ends} AND coalesce(size({members}), 0) <> 1)"
+
+
 def needs_json_type_sql(text: str, sql_type: str) -> str:
     """True when a member's JSON text does not settle its rule by itself."""
     if sql_type == "string":
         return f"coalesce(substring({text}, 1, 1) IN ('{{', '['), false)"
     if sql_type == "int":
-        return f"coalesce({text} IS NOT NULL AND NOT {text} RLIKE '^-?[0-9]+$', false)"
+        return f"coalesce({text} IS NOT NULL AND NOT {text} RLIKE '^-?[0-9]+\\\\z', false)"
     if sql_type == "timestamp_ntz":
         return f"coalesce(substring({text}, 1, 1) = '[', false)"
     return "false"

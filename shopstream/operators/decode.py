@@ -21,6 +21,7 @@ from shopstream.functions.jsonfields import (
     datetime_value_sql,
     field_fault_sql,
     kind_from_text_sql,
+    more_than_object_sql,
     needs_json_type_sql,
     parse_record_sql,
     quoted,
@@ -71,7 +72,8 @@ def decode_records(
             f"CASE WHEN _amb THEN schema_of_variant({member}) ELSE {kind_from_text_sql(txt, kind)} END AS _k{i}",
             f"CASE WHEN _amb THEN try_variant_get({member}, '$', 'string') ELSE {txt} END AS _t{i}",
         ]
-    described = typed.selectExpr(*kq, "_raw", f"_txt.{CORRUPT} AS _corrupt", *members)
+    corrupt = f"coalesce(_txt.{CORRUPT}, _rec.{CORRUPT}, CASE WHEN {more_than_object_sql('_raw')} THEN _raw END)"
+    described = typed.selectExpr(*kq, "_raw", f"{corrupt} AS _corrupt", *members)
     prepared_cols = []
     for i, (_, kind) in enumerate(fields):
         prepared_cols += [f"_m{i}", f"_k{i}", f"_t{i}"]
@@ -100,11 +102,14 @@ def decode_records(
     # Counting records and rejects also keeps Catalyst from pushing a filter on
     # the fault below the decoding, which would inline (and repeat) the whole
     # decoder inside the filter.
-    return out.observe(
+    out = out.observe(
         f"decode-{uuid.uuid4().hex[:12]}",
         F.count(F.lit(1)).alias("records"),
         F.count(F.col(FAULT)).alias("rejected"),
     )
+    # A rejected record keeps none of its fields, so they reach no table or shuffle.
+    kept = [F.when(F.col(FAULT).isNull(), F.col(quoted(n))).alias(n) for n in names_]
+    return out.select(*[F.col(c) for c in kq], *kept, FAULT)
 
 
 def accepted(decoded: DataFrame) -> DataFrame:
@@ -116,27 +121,26 @@ def rejected(decoded: DataFrame, keep: list[str]) -> DataFrame:
     return decoded.filter(F.col(FAULT).isNotNull()).select(*keep, F.col(FAULT).alias("reason"))
 
 
-def distinct_records(
-    df: DataFrame, record_id: list[str] | None = None, within: str | None = None, event_time: str = "log_time"
-) -> DataFrame:
+def distinct_records(df: DataFrame, record_id: list[str] | None = None) -> DataFrame:
     """One row per record: rows equal in the record id are copies of one record.
 
     Copies are equal in every column, so in batch a hash ``distinct`` over the
-    whole row removes them (map-side partial aggregation, no sort). The record
-    id is unique per record, so no key is hot. On a stream, dropping by id
-    keeps only the ids seen so far as state (not whole rows), so copies
-    arriving in later micro-batches are dropped too. That state grows with
-    the topic; ``within`` (e.g. ``"7 days"``) bounds it with a watermark on
-    ``event_time``: copies are matched within that horizon, and records older
-    than the watermark are dropped as late.
+    columns at hand removes them (map-side partial aggregation, no sort). The
+    record id is unique per record, so no key is hot. On a stream, dropping by
+    id keeps the ids seen so far as state (not whole rows), so copies arriving
+    in later micro-batches are dropped too, however late.
     """
     if df.isStreaming:
-        if within:
-            return df.withWatermark(event_time, within).dropDuplicatesWithinWatermark(record_id or RECORD_ID)
         return df.dropDuplicates(record_id or RECORD_ID)
     return df.distinct()
 
 
+def distinct_fields(decoded: DataFrame, fields: list[str]) -> DataFrame:
+    """Some fields of the accepted records, one row per record. Only they and the
+    record's id and key are moved to remove copies."""
+    return distinct_records(accepted(decoded).select(*RECORD_ID, "record_key", *fields))
+
+
 ORDER_COLUMNS = ["log_partition", "log_offset", "log_time", "record_key", *names(ORDER_FIELDS)]
 PURCHASE_COLUMNS = ["log_partition", "log_offset", "log_time", "record_key", *names(PURCHASE_FIELDS)]
 

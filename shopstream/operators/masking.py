@@ -22,7 +22,7 @@ def mask_card(card: Column) -> Column:
     """Keep only the fourth dash-separated group: split on ``-`` with empty
     parts at the end dropped; under four parts gives ``xxxx``, otherwise
     ``xxxx-xxxx-xxxx-`` and the fourth part (which may be empty or long)."""
-    parts = F.split(F.regexp_replace(card, "-+$", ""), "-")
+    parts = F.split(F.regexp_replace(card, r"-+\z", ""), "-")
     return F.when(card.isNull(), F.lit(None).cast("string")).when(
         F.size(parts) < 4, F.lit("xxxx")
     ).otherwise(F.concat(F.lit("xxxx-xxxx-xxxx-"), F.element_at(parts, 4)))

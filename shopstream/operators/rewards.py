@@ -62,8 +62,3 @@ def purchase_rewards(masked: DataFrame, keep: list[str] | None = None) -> DataFr
 def add_points(total_points: Column, previous_points: Column) -> Column:
     """32-bit wrapped sum; a null previous balance adds 0."""
     return wrap_int32(total_points.cast("bigint") + F.coalesce(previous_points, F.lit(0)).cast("bigint"))
-
-
-def points_residue(points: Column) -> Column:
-    """Points as a residue mod 2^32, so that sums of any length stay exact."""
-    return unsigned32(points)

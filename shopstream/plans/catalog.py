@@ -31,6 +31,9 @@ from shopstream.sources.tables import (
     read_table,
 )
 
+#: The purchase fields that alerts and rewards are made of.
+ALERT_FIELDS = ["customerId", "quantity", "price"]
+REWARD_FIELDS = ["lastName", "firstName", "quantity", "price"]
 ALERT_ROW = ["log_partition", "log_offset", "record_key", *alert_ops.ALERT_COLUMNS]
 
 
@@ -100,7 +103,8 @@ def purchase_decode_rejects(spark: SparkSession, tables_dir: str) -> DataFrame:
 # Totals, filters and alerts ---------------------------------------------------------------
 
 
-def _line_total(source: DataFrame) -> DataFrame:
+def _line_total(decoded: DataFrame) -> DataFrame:
+    source = decode.distinct_fields(decoded, ["quantity", "price"])
     return alert_ops.with_total(source).select(
         "log_partition", "log_offset", "record_key", "quantity", "price", "total"
     )
@@ -108,12 +112,12 @@ def _line_total(source: DataFrame) -> DataFrame:
 
 def order_line_total(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each order's total, quantity times price, unrounded."""
-    return _line_total(decode.order_source(_order_log(spark, tables_dir)))
+    return _line_total(decode.decode_orders(_order_log(spark, tables_dir)))
 
 
 def purchase_line_total(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each purchase's total, quantity times price, unrounded (null cards included)."""
-    return _line_total(decode.purchase_source(_purchase_log(spark, tables_dir)))
+    return _line_total(decode_purchases(_purchase_log(spark, tables_dir)))
 
 
 def high_value_orders(spark: SparkSession, tables_dir: str, threshold: float = DEFAULT_THRESHOLD) -> DataFrame:
@@ -122,8 +126,8 @@ def high_value_orders(spark: SparkSession, tables_dir: str, threshold: float = D
     return alert_ops.high_value(source, threshold).drop("log_time")
 
 
-def _masked(spark, tables_dir) -> DataFrame:
-    return processors.masked_purchases(_purchase_log(spark, tables_dir))
+def _masked(spark, tables_dir, fields: list[str] | None = None) -> DataFrame:
+    return processors.masked_purchases(_purchase_log(spark, tables_dir), fields=fields)
 
 
 def high_value_purchases(spark: SparkSession, tables_dir: str, threshold: float = DEFAULT_THRESHOLD) -> DataFrame:
@@ -138,13 +142,13 @@ def order_alerts(spark: SparkSession, tables_dir: str, threshold: float = DEFAUL
 
 def purchase_alerts(spark: SparkSession, tables_dir: str, threshold: float = DEFAULT_THRESHOLD) -> DataFrame:
     """A HIGH_VALUE alert per high-value masked purchase, naming its customer id."""
-    return processors.purchase_alerts(_masked(spark, tables_dir), threshold)
+    return processors.purchase_alerts(_masked(spark, tables_dir, ALERT_FIELDS), threshold)
 
 
 def _all_alerts(spark, tables_dir, threshold) -> DataFrame:
     return alert_ops.all_alerts(
         processors.order_alerts(_order_log(spark, tables_dir), threshold),
-        processors.purchase_alerts(_masked(spark, tables_dir), threshold),
+        processors.purchase_alerts(_masked(spark, tables_dir, ALERT_FIELDS), threshold),
     )
 
 
@@ -175,7 +179,9 @@ def require_card(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def reward_customer_id(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each purchase's loyalty id, ``lastName,firstName``."""
-    source = decode.purchase_source(_purchase_log(spark, tables_dir))
+    source = decode.distinct_fields(
+        decode_purchases(_purchase_log(spark, tables_dir)), ["customerId", "lastName", "firstName"]
+    )
     return rewards.with_loyalty_id(source).select(
         "log_partition", "log_offset", "record_key", "customerId", "lastName", "firstName", "loyaltyId"
     )
@@ -183,12 +189,12 @@ def reward_customer_id(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def reward_points(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Points each purchase earns: its total truncated and saturated to an int."""
-    source = decode.purchase_source(_purchase_log(spark, tables_dir))
+    source = decode.distinct_fields(decode_purchases(_purchase_log(spark, tables_dir)), ["quantity", "price"])
     return rewards.with_points(source).select("log_partition", "log_offset", "record_key", "purchaseTotal", "points")
 
 
 def _rewards(spark, tables_dir) -> DataFrame:
-    return rewards.purchase_rewards(_masked(spark, tables_dir))
+    return rewards.purchase_rewards(_masked(spark, tables_dir, REWARD_FIELDS))
 
 
 def purchase_rewards(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -237,7 +243,7 @@ def merged_balances(balances: DataFrame, reward_rows: DataFrame) -> DataFrame:
     shuffle, so a hot id costs one row per task); the per-id sums then meet
     the balances in a full outer join on a unique key."""
     earned = reward_rows.groupBy("customerId").agg(
-        F.pmod(F.sum(rewards.points_residue(F.col("currentRewardPoints"))), F.lit(4294967296)).alias("_earned"),
+        F.pmod(F.sum(F.col("currentRewardPoints").cast("long")), F.lit(4294967296)).alias("_earned"),
         F.max("log_time").alias("_latest"),
     )
     joined = balances.join(earned, on="customerId", how="full_outer")
@@ -297,7 +303,7 @@ def reward_sink(spark: SparkSession, tables_dir: str) -> DataFrame:
     the purchase record's key."""
     folders = _folders(spark, "reward-sink")
     path = folders.topic("reward-accumulator-output")
-    processors.reward_envelopes(_masked(spark, tables_dir)).write.parquet(path)
+    processors.reward_envelopes(_masked(spark, tables_dir, REWARD_FIELDS)).write.parquet(path)
     return spark.read.parquet(path).select("record_key", "value")
 
 

@@ -10,8 +10,10 @@ payload, instead of stopping the job.
 
 from __future__ import annotations
 
+import uuid
 from dataclasses import dataclass
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -117,39 +119,46 @@ def purchase_fanout_job(
     return outputs
 
 
-def _publish(spark, normalized: DataFrame, key_col: str, value, topic_folder: str) -> DataFrame:
-    """Append normalized records to an input topic folder, once per request.
-
-    Requests already in the topic (an earlier run, a restart) are skipped by a
-    left anti join on ``request_seq``; the records are staged first so the
-    generated ids are drawn once."""
-    records = normalized.select("request_seq", F.col(key_col).alias("record_key"), value.alias("record_value"))
+def new_requests(rows: DataFrame, folder: str) -> DataFrame:
+    """The rows whose ``request_seq`` is not in the folder yet, from an earlier run or attempt."""
     try:
-        seen = spark.read.parquet(topic_folder).select("request_seq")
-        records = records.join(seen, on="request_seq", how="left_anti")
-    except Exception as exc:  # the topic folder does not exist yet
-        if "PATH_NOT_FOUND" not in str(exc) and "does not exist" not in str(exc):
+        seen = rows.sparkSession.read.parquet(folder).select("request_seq")
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
             raise
+        return rows
+    return rows.join(seen, on="request_seq", how="left_anti")
+
+
+def _publish(normalized: DataFrame, key_col: str, value, topic_folder: str) -> DataFrame:
+    """Append normalized records to an input topic folder, once per request."""
+    records = normalized.select("request_seq", F.col(key_col).alias("record_key"), value.alias("record_value"))
     frame = publish_frame(
-        records, F.col("record_key"), F.col("record_value"), F.col("request_seq"), ["request_seq"]
+        new_requests(records, topic_folder), F.col("record_key"), F.col("record_value"), F.col("request_seq"), ["request_seq"]
     )
     append_topic(frame, topic_folder)
-    return spark.read.parquet(topic_folder)
+    return normalized.sparkSession.read.parquet(topic_folder)
+
+
+def _ingest(submissions: DataFrame, folders: JobFolders, name: str, normalize, rejects, key_col: str, value, topic: str):
+    """Set refused bodies aside and publish the others, each once however often
+    the job runs on the same folders. Every attempt stages its records, whose
+    generated ids are drawn once, under a name of its own."""
+    refused = folders.quarantine(f"{name}-submissions")
+    new_requests(rejects(submissions), refused).write.mode("append").parquet(refused)
+    normalized = stage(normalize(submissions), folders.staged(f"normalized-{name}s-{uuid.uuid4().hex[:12]}"))
+    return _publish(normalized, key_col, value, folders.topic(topic))
 
 
 def order_ingest(spark: SparkSession, submissions: DataFrame, folders: JobFolders) -> DataFrame:
     """Publish submitted orders to the order topic; refused bodies go to the
-    reject folder with a reason. Returns the order topic."""
-    ingest_ops.order_submission_rejects(submissions).write.mode("append").parquet(folders.quarantine("order-submissions"))
-    normalized = stage(ingest_ops.normalize_orders(submissions), folders.staged("normalized-orders"))
-    return _publish(spark, normalized, "orderId", order_json(), folders.topic(ORDERS_INPUT))
+    reject folder with a reason. Returns the order topic. Safe to run again."""
+    normalize, rejects = ingest_ops.normalize_orders, ingest_ops.order_submission_rejects
+    return _ingest(submissions, folders, "order", normalize, rejects, "orderId", order_json(), ORDERS_INPUT)
 
 
 def purchase_ingest(spark: SparkSession, submissions: DataFrame, folders: JobFolders) -> DataFrame:
     """Publish submitted purchases, cards unmasked, to the purchase topic;
-    refused bodies go to the reject folder. Returns the purchase topic."""
-    ingest_ops.purchase_submission_rejects(submissions).write.mode("append").parquet(
-        folders.quarantine("purchase-submissions")
-    )
-    normalized = stage(ingest_ops.normalize_purchases(submissions), folders.staged("normalized-purchases"))
-    return _publish(spark, normalized, "purchaseId", purchase_json(), folders.topic(PURCHASE_INPUT))
+    refused bodies go to the reject folder. Returns the purchase topic. Safe to run again."""
+    normalize, rejects = ingest_ops.normalize_purchases, ingest_ops.purchase_submission_rejects
+    return _ingest(submissions, folders, "purchase", normalize, rejects, "purchaseId", purchase_json(), PURCHASE_INPUT)

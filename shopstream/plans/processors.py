@@ -48,15 +48,19 @@ def order_alerts(log: DataFrame, threshold: float = DEFAULT_THRESHOLD, extra: li
     return distinct_records(hv).select(*keep, *alert_ops.order_alert_columns(threshold))
 
 
-def masked_purchases(log: DataFrame, on_error: str = "quarantine", extra: list[str] | None = None) -> DataFrame:
+def masked_purchases(
+    log: DataFrame, on_error: str = "quarantine", extra: list[str] | None = None, fields: list[str] | None = None
+) -> DataFrame:
     """Masked purchases, one per distinct record with a card.
 
+    ``fields`` names the purchase fields that are needed (default: all); the
+    others do not take part in removing copies.
     The card is masked before copies are removed, so no full card number
     crosses a shuffle or reaches any output."""
     keep = RECORD + ["log_time"] + (extra or [])
     decoded = accepted(decode_purchases(log))
     masked = require_card(decoded, on_error).withColumn(CARD, mask_card(F.col(CARD)))
-    return distinct_records(masked.select(*keep, *names(PURCHASE_FIELDS)))
+    return distinct_records(masked.select(*keep, *(fields or names(PURCHASE_FIELDS))))
 
 
 def decoded_orders(log: DataFrame) -> DataFrame:
@@ -64,9 +68,7 @@ def decoded_orders(log: DataFrame) -> DataFrame:
     return distinct_records(decode_orders(log))
 
 
-def decoded_masked_purchases(
-    log: DataFrame, extra: list[str] | None = None, dedupe_within: str | None = None
-) -> DataFrame:
+def decoded_masked_purchases(log: DataFrame, extra: list[str] | None = None) -> DataFrame:
     """Every distinct purchase record, decoded, with its ``decode_fault`` and
     the card already masked; ``card_missing`` flags a null card. No full card
     number crosses the shuffle that removes copies."""
@@ -78,8 +80,7 @@ def decoded_masked_purchases(
             *[mask_card(F.col(CARD)).alias(CARD) if n == CARD else F.col(n) for n in names(PURCHASE_FIELDS)],
             F.col(CARD).isNull().alias("card_missing"),
             "decode_fault",
-        ),
-        within=dedupe_within,
+        )
     )
 
 

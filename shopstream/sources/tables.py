@@ -32,28 +32,11 @@ def table_path(tables_dir: str, name: str) -> str:
 
 
 def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
-    """A table by name, with its fixed schema (never inferred).
-
-    Decoding JSON is CPU-bound, so a table whose scan yields fewer splits
-    than the session has cores (a small file with few row groups) is spread
-    round-robin over all cores. A large table has far more splits than cores
-    and is read as it lies, with no extra shuffle."""
+    """A table by name, with its fixed schema (never inferred)."""
     reader = spark.read
     if name in _DDL:
         reader = reader.schema(_DDL[name])
-    df = reader.parquet(table_path(tables_dir, name))
-    if name in (ORDER_LOG, PURCHASE_LOG, ORDER_SUBMISSIONS, PURCHASE_SUBMISSIONS):
-        df = spread_over_cores(df)
-    return df
-
-
-def spread_over_cores(df: DataFrame) -> DataFrame:
-    """Repartition round-robin to the session's parallelism when the scan has
-    fewer partitions than that; otherwise return ``df`` unchanged."""
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < cores:
-        return df.repartition(cores)
-    return df
+    return reader.parquet(table_path(tables_dir, name))
 
 
 def stream_table(
@@ -64,11 +47,12 @@ def stream_table(
 ) -> DataFrame:
     """A table as a file stream from its earliest file.
 
-    The stream watches ``tables_dir`` for files named like the table, so
-    landing a new ``<name>.parquet`` folder or file adds input.
+    The table may be a single file or a folder of part files; part files that
+    land later are picked up. The path is given as a pattern, as a file stream
+    takes a single file only that way.
     """
     return stream_folder(
-        spark, tables_dir, _DDL[name], file_glob=f"{name}.parquet", max_files_per_trigger=max_files_per_trigger
+        spark, f"{table_path(tables_dir, name)[:-1]}[t]", _DDL[name], max_files_per_trigger=max_files_per_trigger
     )
 
 

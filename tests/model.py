@@ -37,23 +37,19 @@ def _no_constants(name):
     raise ValueError(name)
 
 
-def _no_duplicates(pairs):
-    keys = [k for k, _ in pairs]
-    if len(keys) != len(set(keys)):
-        raise ValueError("duplicate key")
-    return dict(pairs)
-
-
 def parse(text):
     if text is None:
         raise Fault("null value")
     if re.fullmatch(r"\s*", text):
         raise Fault("empty value")
     decoder = json.JSONDecoder(
-        parse_float=Num, parse_int=Num, parse_constant=_no_constants, object_pairs_hook=_no_duplicates
+        parse_float=Num, parse_int=Num, parse_constant=_no_constants
     )
     try:
-        obj, _ = decoder.raw_decode(text.lstrip(" \t\r\n"))
+        text = text.strip(" \t\r\n")
+        obj, end = decoder.raw_decode(text)
+        if end < len(text):
+            raise ValueError("text after the record")
     except ValueError as exc:
         raise Fault("malformed") from exc
     if obj is None:

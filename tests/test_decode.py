@@ -136,3 +136,24 @@ def test_purchase_fields_decode(spark):
     row = decode_records(df, PURCHASE_FIELDS).collect()[0].asDict()
     assert row["decode_fault"] is None
     assert row["zipCode"] == "501" and row["employeeId"] is None and row["price"] == 75.5
+
+
+def test_text_around_and_inside_records(spark):
+    # deliberately broken records, made up for the test
+    cases = [
+        ('{"orderId":"a"}', True),
+        (' {"orderId":"a"} \n', True),
+        ('{"orderId":"a}b","x":{"y":1}}', True),
+        ('{"orderId":"a"} trailing', False),
+        ('{"orderId":"a"}{"orderId":"b"}', False),
+        ('{"orderId":"a"},{"orderId":"b"}', False),
+        ('{"productName":{"x":1,"x":2}}', False),
+        ('{"timestamp":"2025-01-01T10:00:00\\n"}', False),
+        ('{"timestamp":"2025-01-01T10:00:00"}', True),
+        ('{"quantity":"3\\n"}', False),
+        ('{"price":"3.5\\n"}', False),
+    ]
+    rows = decode_records(spark.createDataFrame(cases, "record_value string, ok boolean"), ORDER_FIELDS).collect()
+    assert len(rows) == len(cases)
+    assert [r for r in rows if (r["decode_fault"] is None) != r["ok"]] == []
+    assert all(r[name] is None for r in rows if not r["ok"] for name, _ in ORDER_FIELDS)

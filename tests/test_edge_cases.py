@@ -8,6 +8,7 @@ import random
 
 import model
 import pytest
+from helpers import as_set, spark_rows
 from pyspark.sql import functions as F
 
 from shopstream.functions.formatting import java_local_datetime_text, two_decimals
@@ -18,10 +19,11 @@ from shopstream.operators.joins import lookup_join
 from shopstream.operators.masking import mask_card, mask_cards
 from shopstream.operators.rewards import add_points, loyalty_id
 from shopstream.operators.running import running_totals
-from shopstream.plans import processors
+from shopstream.plans import catalog, jobs, processors
 from shopstream.plans.catalog import merged_balances
 
 MASKS = [
+    ("1-2-3-\n", "xxxx-xxxx-xxxx-\n"),
     ("1111-2222-3333-4444", "xxxx-xxxx-xxxx-4444"),
     ("1111222233334444", "xxxx"),
     ("1111 2222 3333 4444", "xxxx"),
@@ -264,3 +266,23 @@ def test_local_datetime_text_ignores_session_time_zone(spark):
         assert df.select(java_local_datetime_text(F.col("ts"))).first()[0] == "2025-03-09T02:33:12.627685"
     finally:
         spark.conf.set("spark.sql.session.timeZone", before)
+
+
+def test_ingest_publishes_each_request_once(spark, tmp_path):
+    # made-up request bodies for the test
+    bodies = [(1, '{"orderId":"a","quantity":1,"price":2.0}'), (2, "not json"), (3, '{"orderId":null}')]
+    submissions = spark.createDataFrame(bodies, "request_seq long, body string").selectExpr(
+        "request_seq", "timestamp'2025-01-01 00:00:00' AS received_at", "body"
+    )
+    folders = jobs.JobFolders(str(tmp_path))
+    first = as_set(spark_rows(jobs.order_ingest(spark, submissions, folders)), ["request_seq", "record_key"])
+    again = spark_rows(jobs.order_ingest(spark, submissions, folders))
+    assert len(again) == 2 and as_set(again, ["request_seq", "record_key"]) == first
+    assert spark.read.parquet(folders.quarantine("order-submissions")).count() == 1
+
+
+def test_only_fields_in_use_are_shuffled(spark, data_root):
+    plan = catalog.reward_points(spark, f"{data_root}/sf0.001")._jdf.queryExecution().executedPlan().toString()
+    assert "Exchange" in plan
+    exchanged = [line for line in plan.splitlines() if "HashAggregate(keys=" in line]
+    assert exchanged and not any("creditCardNumber" in line or "record_value" in line for line in exchanged)

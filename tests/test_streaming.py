@@ -14,7 +14,6 @@ from shopstream.config import ProcessorSettings
 from shopstream.operators.rewards import purchase_rewards
 from shopstream.plans import catalog as batch
 from shopstream.plans import processors
-from shopstream.schemas import TOPIC_LOG_DDL
 from shopstream.sources.tables import read_table, stream_folder
 from shopstream.streaming import catalog as streams
 from shopstream.streaming import processors as sp
@@ -115,18 +114,12 @@ def test_restart_continues_totals_and_drops_copies(spark, data_root):
     assert keyed(got, cols) == keyed(want, cols)
 
 
-def test_bounded_dedupe_horizon_gives_same_outputs(spark, data_root):
+def test_streams_read_tables_stored_as_folders(spark, data_root, tmp_path):
     tables = os.path.join(data_root, "sf0.001")
-    work = tempfile.mkdtemp(prefix="horizon-test-")
-    cols = ["output_topic", "log_partition", "log_offset", "record_key", "value"]
-    results = []
-    for horizon in (None, "30 days"):
-        settings = ProcessorSettings(topics_root=f"{work}/{horizon}/topics", checkpoint_root=f"{work}/{horizon}/ck",
-                                     dedupe_horizon=horizon)
-        log = stream_folder(spark, tables, TOPIC_LOG_DDL, file_glob="purchase_log.parquet")
-        sp.await_all([sp.start_purchase_decoder(log, settings, sp.AVAILABLE_NOW)])
-        sp.await_all(sp.start_purchase_outputs(sp.decoded_purchases_stream(spark, settings), settings,
-                                               sp.AVAILABLE_NOW))
-        rows = [r.asDict() for r in streams._fanout_rows(spark, settings).collect()]
-        results.append(keyed(strip_alert(rows), cols))
-    assert results[0] == results[1]
+    log = spark.read.parquet(f"{tables}/order_log.parquet")
+    log.repartition(3).write.parquet(str(tmp_path / "order_log.parquet"))
+    log.limit(50).write.mode("append").parquet(str(tmp_path / "order_log.parquet"))
+    cols = ["log_partition", "log_offset", "record_key", "message"]
+    got = spark_rows(streams.order_alert_stream(spark, str(tmp_path)))
+    want = spark_rows(batch.order_alerts(spark, tables))
+    assert want and keyed(got, cols) == keyed(want, cols)
