@@ -9,8 +9,12 @@ share their anchor and form a stretch, which is looked up as a whole:
 
 * an anchor that occurs once rules out its whole stretch,
 * stretches that are equal throughout are repeated throughout,
-* what remains lies at the edges of repeated passages; only there are single
-  strings compared.
+* what remains lies at the edges of repeated passages. There the stretches of an
+  anchor meet in one task, which merges the Burrows-Wheeler transforms of their
+  shards and reads repeated strings off the intervals of common prefixes.
+
+An anchor with too many different stretches for one task has its strings counted
+by hash instead, spread over all tasks.
 """
 
 from __future__ import annotations
@@ -25,6 +29,7 @@ from pyspark.sql import functions as F
 
 from shopstream.llm.staging import staged
 from shopstream.llm.texts import gather, mixed, powers, read_documents, schema_with, slices, starts_of, text_bytes, whole_text
+from shopstream.llm.transforms import repeated_starts
 
 LENGTH = 200
 #: Finding anchors takes some hundred bytes of memory for each byte of text.
@@ -142,15 +147,14 @@ def edge_spans(documents: DataFrame, unclear: DataFrame) -> DataFrame:
 
     def compare(group: pd.DataFrame) -> pd.DataFrame:
         data, at = text_bytes(pa.array(group["bytes"], pa.large_binary()))
-        hashes, owner = string_hashes(data, at)
-        _, number, times = np.unique(hashes, return_inverse=True, return_counts=True)
-        again = np.flatnonzero(times[number] > 1)
-        place = again - starts_of(np.diff(at) - LENGTH + 1)[owner[again]]
+        again = repeated_starts(data, at, LENGTH)
+        owner = np.searchsorted(at, again, side="right") - 1
+        place = again - at[owner]
         new = np.ones(len(again), bool)
-        new[1:] = (np.diff(again) > 1) | (np.diff(owner[again]) > 0)
+        new[1:] = (np.diff(again) > 1) | (np.diff(owner) > 0)
         first = np.flatnonzero(new)
         last = np.append(first[1:], len(again)) - 1
-        row, begin = owner[again[first]], group["start"].to_numpy()
+        row, begin = owner[first], group["start"].to_numpy()
         return pd.DataFrame({"doc_id": group["doc_id"].to_numpy()[row], "start": begin[row] + place[first], "end": begin[row] + place[last] + LENGTH})
 
     def one_by_one(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
