@@ -31,9 +31,9 @@ from shopstream.llm.texts import as_strings, gather, read_documents, slices, sta
 
 LONG_WORD = 128
 NO_RANK = np.iinfo(np.int32).max
-KNOWN_PIECES = 300_000
+KNOWN_PIECES = 100_000
 #: Bytes of text encoded at a time; larger slices repeat more words but take more memory.
-SLICE = 1 << 20
+SLICE = 1 << 19
 NOTHING_KNOWN = (pa.array([], pa.large_string()), np.zeros(0, np.int32), np.zeros(0, np.int64))
 #: How the two kinds of vocabulary cut texts into words.
 WORDS = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"

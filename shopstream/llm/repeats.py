@@ -146,6 +146,11 @@ def edge_spans(documents: DataFrame, unclear: DataFrame) -> DataFrame:
     parts = staged(texts.mapInArrow(cut, "doc_id long, start long, anchor long, busy boolean, bytes binary"), "passage-edges")
 
     def compare(group: pd.DataFrame) -> pd.DataFrame:
+        group = group.sort_values("anchor", ignore_index=True)
+        before = group["bytes"].map(len).cumsum().groupby(group["anchor"]).transform("min")
+        return pd.concat([compare_anchors(part) for _, part in group.groupby(before // SLICE)])
+
+    def compare_anchors(group: pd.DataFrame) -> pd.DataFrame:
         data, at = text_bytes(pa.array(group["bytes"], pa.large_binary()))
         again = repeated_starts(data, at, LENGTH)
         owner = np.searchsorted(at, again, side="right") - 1

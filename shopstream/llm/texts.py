@@ -50,7 +50,8 @@ def text_bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
 
 
 def slices(batches: Iterator[pa.RecordBatch], size: int = SLICE_BYTES, column: str = "text") -> Iterator[pa.RecordBatch]:
-    """The same rows in batches of about ``size`` text bytes; a longer text stands alone, whole."""
+    """The same rows in batches of about ``size`` text bytes; a longer text stands alone, whole.
+    In the end the worker, which Spark keeps for later tasks, gives unused memory back."""
     for batch in batches:
         _, at = text_bytes(batch.column(column))
         first = 0
@@ -58,6 +59,7 @@ def slices(batches: Iterator[pa.RecordBatch], size: int = SLICE_BYTES, column: s
             last = max(first + 1, int(np.searchsorted(at, at[first] + size, side="right")) - 1)
             yield batch.slice(first, last - first)
             first = last
+    pa.default_memory_pool().release_unused()
 
 
 def gather(values: np.ndarray, starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
