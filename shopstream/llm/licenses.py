@@ -18,11 +18,14 @@ from pyspark.sql import DataFrame, SparkSession
 
 from shopstream.llm.texts import read_documents, slices, whole_text
 
+#: How GNU licences go on after their name, with the versions to fill in.
+OR_LATER = r"(?:.{{0,80}}either )?(?:version |v)(?P<version>{})(?:\.0)? (?:of the license )?or (?:at your option )?(?:any )?later"
+ONLY = r"(?:as published by the free software foundation )?(?:version |v)(?P<version>{})(?:\.0)?(?![.\w])"
 #: Known sentences after ``normalised``, as patterns found in a sentence.
 SENTENCES = {
     "mit-grant": r"permission is hereby granted free of charge to any person obtaining a copy",
     "mit-notice": r"above copyright notice and this permission notice shall be included in all copies",
-    "isc-grant": r"permission to use copy modify and or distribute this software for any purpose with or without fee is hereby granted",
+    "isc-grant": r"permission to use copy modify and (?:or )?distribute this software for any purpose with or without fee is hereby granted",
     "as-is": r"software is provided as is\b",
     "as-is-holders": r"software is provided by .{1,80} as is\b",
     "no-liability": r"in no event shall .{1,160} be liable for any",
@@ -34,16 +37,17 @@ SENTENCES = {
     "apache-only": r"you may not use this file except in compliance with the license",
     "apache-copy": r"you may obtain a copy of the license at",
     "apache-as-is": r"software distributed under the license is distributed on an as is basis",
-    "gnu-gpl-later": r"gnu general public license .{0,80}either version (?P<version>[23])(?:\.0)? .{0,30}or at your option any later version",
-    "gnu-lgpl-later": r"gnu lesser general public license .{0,80}either version (?P<version>2\.1|3)(?:\.0)? .{0,30}or at your option any later version",
-    "gnu-gpl": r"gnu general public license,? (?:version |v)(?P<version>[23])(?:\.0)?\b",
-    "gnu-lgpl": r"gnu lesser general public license,? (?:version |v)(?P<version>2\.1|3)(?:\.0)?\b",
-    "gnu-agpl": r"gnu affero general public license,? (?:version |v)(?P<version>3)(?:\.0)?\b",
+    "gnu-gpl-later": rf"gnu general public license {OR_LATER.format('[23]')}",
+    "gnu-lgpl-later": rf"gnu (?:lesser|library) general public license {OR_LATER.format('2|2[.]1|3')}",
+    "gnu-agpl-later": rf"gnu affero general public license {OR_LATER.format('3')}",
+    "gnu-gpl": rf"gnu general public license {ONLY.format('[23]')}",
+    "gnu-lgpl": rf"gnu (?:lesser|library) general public license {ONLY.format('2|2[.]1|3')}",
+    "gnu-agpl": rf"gnu affero general public license {ONLY.format('3')}",
     "mpl-2": r"subject to the terms of the mozilla public license,? v(?:ersion)?\.? ?2\.0",
     "mit-name": r"(?:under|subject to) (?:the )?(?:terms of )?(?:the )?mit license\b",
-    "bsd-name-only": r"(?:under|subject to) (?:the )?(?:terms of )?(?:the |a )?(?P<version>[23]) clause bsd license\b",
-    "creative-commons": r"(?:under|subject to) (?:the |a )?(?:cc|creative commons) (?P<version>by(?: nc)?(?: sa| nd)?(?: [1-4]\.0)?)\b",
-    "identifier": r"spdx license identifier (?P<version>[a-z0-9.+ ]+)",
+    "bsd-name-only": r"(?:under|subject to) (?:the )?(?:terms of )?(?:the |a )?(?:bsd )?(?P<version>[23]) clause (?:bsd )?license\b",
+    "creative-commons": r"(?:under|subject to) (?:the |a )?(?:cc|creative commons) (?P<version>(?:by|attribution)(?: nc| non ?commercial)?"
+    r"(?: sa| share ?alike| nd| no ?deriv(?:ative)?s)?(?: [1-4]\.[05])?)\b",
 }
 #: Identifiers in their order in the text, and the licence that they stand for.
 RULES = (
@@ -54,11 +58,12 @@ RULES = (
     (("isc-grant",), "ISC"),
     (("apache-2", "apache-only"), "Apache-2.0"),
     (("apache-2",), "Apache-2.0"),
-    (("gnu-gpl-later",), "GPL-{version}.0-or-later"),
+    (("gnu-gpl-later",), "GPL-{version}-or-later"),
     (("gnu-lgpl-later",), "LGPL-{version}-or-later"),
-    (("gnu-agpl",), "AGPL-{version}.0"),
+    (("gnu-agpl-later",), "AGPL-{version}-or-later"),
+    (("gnu-agpl",), "AGPL-{version}"),
     (("gnu-lgpl",), "LGPL-{version}"),
-    (("gnu-gpl",), "GPL-{version}.0"),
+    (("gnu-gpl",), "GPL-{version}"),
     (("mpl-2",), "MPL-2.0"),
     (("mit-name",), "MIT"),
     (("bsd-name-only",), "BSD-{version}-Clause"),
@@ -69,7 +74,12 @@ RULES = (
 CLOSING = {"as-is", "as-is-holders", "no-liability", "apache-only", "apache-copy", "apache-as-is"}
 #: Every known sentence has one of these words.
 HINT = r"(?i)licen[sc]e|permission|redistribution|warrant|liable|as is|mit |copyright"
-SENTENCE = re.compile(r"\S(?:[^.!?;:\n]|[.!?;:](?!\s|$)|\n(?!\s*\n)(?=[^\n]*\w)(?<![.!?;:]\n))*[.!?;:]?")
+#: Marks that do not end a sentence: in "Foundation; either version 2" and "v. 2.0".
+INNER_MARK = r";\W{1,20}(?=(?:either\W{1,20})?version\b)|(?<=\b[vV])\.\W{1,20}(?=\d)"
+SENTENCE = re.compile(rf"\S(?:[^.!?;:\n]|{INNER_MARK}|[.!?;:](?!\s|$)|\n(?!\s*\n)(?=[^\n]*\w)(?<![.!?;:]\n))*[.!?;:]?")
+#: A tag that names the licence by its identifier, or by several joined ones.
+TAG = re.compile(r"(?i:SPDX-License-Identifier)[ \t]*:[ \t]*(ID(?:[ \t]+(?:AND|OR|WITH)[ \t]+ID)*)".replace("ID", r"\(*[\w+-]+(?:[.:][\w+-]+)*\)*"))
+SHORT_NAMES = {"attribution": "by", r"non ?commercial": "nc", r"share ?alike": "sa", r"no ?deriv(?:ative)?s": "nd"}
 KNOWN = {name: re.compile(pattern) for name, pattern in SENTENCES.items()}
 
 
@@ -81,15 +91,36 @@ def normalised(sentence: str) -> str:
     return " ".join(text.split())
 
 
+def version_in(name: str, found: re.Match) -> str:
+    """The version part of a licence's identifier."""
+    version = found.groupdict().get("version", "")
+    if name.startswith("gnu") and "." not in version:
+        return f"{version}.0"
+    for long, short in SHORT_NAMES.items():
+        version = re.sub(long, short, version)
+    return version.upper().replace(" ", "-")
+
+
+def known_sentences(text: str) -> list[tuple[str, str, int, int]]:
+    """The known sentences and tags of a text: name, version, start and end."""
+    known, at = [], 0
+    for tag in [*TAG.finditer(text), None]:
+        for found in SENTENCE.finditer(text, at, tag.start() if tag else len(text)):
+            plain = normalised(found[0])
+            for name, pattern in KNOWN.items():
+                if match := pattern.search(plain):
+                    known.append((name, version_in(name, match), found.start(), found.end()))
+                    break
+        if tag:
+            at = tag.end()
+            whole = tag[1].count("(") == tag[1].count(")")
+            known.append(("identifier", tag[1] if whole else tag[1].strip("()"), tag.start(), at))
+    return known
+
+
 def notices(text: str) -> list[tuple[str, int, int, int]]:
     """The licence notices of a text: name, start, end and number of sentences."""
-    known = []
-    for found in SENTENCE.finditer(text):
-        plain = normalised(found[0])
-        for name, pattern in KNOWN.items():
-            if match := pattern.search(plain):
-                known.append((name, match.groupdict().get("version", ""), found.start(), found.end()))
-                break
+    known = known_sentences(text)
     out, i = [], 0
     while i < len(known):
         names = tuple(k[0] for k in known[i:])
@@ -98,8 +129,7 @@ def notices(text: str) -> list[tuple[str, int, int, int]]:
                 last = i + len(sequence)
                 while last < len(known) and known[last][0] in CLOSING:
                     last += 1
-                version = known[i][1].upper().replace(" ", "-")
-                out.append((licence.format(version=version), known[i][2], known[last - 1][3], last - i))
+                out.append((licence.format(version=known[i][1]), known[i][2], known[last - 1][3], last - i))
                 i = last
                 break
         else:
