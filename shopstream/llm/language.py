@@ -22,9 +22,11 @@ from pyspark.sql import functions as F
 
 from shopstream.llm.texts import read_documents, slices, starts_of, text_bytes, whole_text
 
-#: The sample of each language: passages of this many labelled documents or so, and their length.
+#: The sample of each language: this many different passages of labelled documents, and their length.
 TRAINING_DOCUMENTS = 100
 PASSAGE_CHARACTERS = 300
+#: Passages are ordered by hashes below this; twice as many as needed are fetched.
+PLACES = 1 << 40
 BLOCK = 256
 NEW_PHRASE = 1 << 30
 UNDETERMINED = "und"
@@ -105,16 +107,17 @@ def phrases(codes: np.ndarray, at: np.ndarray, automata: list[np.ndarray]) -> np
 
 
 def learned_samples(labelled: DataFrame) -> dict[str, bytes]:
-    """Passages of about ``TRAINING_DOCUMENTS`` different texts per language, whatever their number."""
-    labelled = labelled.where("lang IS NOT NULL AND text IS NOT NULL")
-    counts = {r["lang"]: r["n"] for r in labelled.groupBy("lang").agg(F.count("*").alias("n")).collect()}
+    """``TRAINING_DOCUMENTS`` different passages per language, or all if it has fewer, however often each is copied."""
+    passage = F.expr(f"substring(text, 1 + length(text) DIV 3, {PASSAGE_CHARACTERS})").alias("passage")
+    passages = labelled.where("lang IS NOT NULL AND text IS NOT NULL").select("lang", passage).withColumn("place", F.pmod(F.xxhash64("passage"), F.lit(PLACES)))
+    different = passages.select("lang", F.xxhash64("passage").alias("hash")).distinct()
+    counts = {r["lang"]: r["n"] for r in different.groupBy("lang").agg(F.count("*").alias("n")).collect()}
     if not counts:
         return {}
-    share = F.create_map(*[F.lit(x) for lang, n in counts.items() for x in (lang, min(1.0, TRAINING_DOCUMENTS / n))])
-    chosen = F.pmod(F.xxhash64("text"), F.lit(1_000_003)) < share[F.col("lang")] * 1_000_003
-    passage = F.expr(f"substring(text, 1 + length(text) DIV 3, {PASSAGE_CHARACTERS})").alias("passage")
-    rows = labelled.where(chosen).select("lang", passage).distinct().orderBy("lang", "passage").collect()
-    samples = {lang: "\n".join(r["passage"] for r in rows if r["lang"] == lang).lower().encode() for lang in sorted(counts)}
+    share = F.create_map(*[F.lit(x) for lang, n in counts.items() for x in (lang, min(1.0, 2 * TRAINING_DOCUMENTS / n))])
+    rows = passages.where(F.col("place") < share[F.col("lang")] * PLACES).distinct().orderBy("lang", "place", "passage").collect()
+    chosen = {lang: [r["passage"] for r in rows if r["lang"] == lang][:TRAINING_DOCUMENTS] for lang in sorted(counts)}
+    samples = {lang: "\n".join(sorted(passages)).lower().encode() for lang, passages in chosen.items()}
     return {lang: text for lang, text in samples.items() if text.strip()}
 
 
