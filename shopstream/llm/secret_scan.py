@@ -43,14 +43,24 @@ BASE_RULES = (
     Rule("access", r"AKIA[A-Z0-9]+", 0, 16),
     Rule("hex", r"[0-9a-f]{32,}"),
 )
+KEY_NAME = r"[A-Z0-9 ]{0,20}PRIVATE KEY(?: BLOCK)?-----"
+#: What follows the first line of a key: all up to its last line or, without one, its header
+#: fields, its long lines of base64 and a shorter one.
+KEY_BODY = (
+    rf"(?:[^-]*(?:-(?!----)[^-]*)*-----END {KEY_NAME}"
+    r"|(?:\s+(?:Proc-Type|DEK-Info|Version|Comment):[^\n]*)*(?:[^A-Za-z0-9]{1,20}[A-Za-z0-9+/=]{40,})*"
+    r"(?:[^\S\n]*\n[^\S\n]*[A-Za-z0-9+/=]+(?=[^\S\n]*(?:\n|$)))?)"
+)
+#: Whole lines of base64 that end in the last line of a key whose first line is missing.
+KEY_REST = r"(?<![A-Za-z0-9+/=])(?<![A-Za-z0-9+/=-]\n)[A-Za-z0-9+/=]+(?:\r?\n[A-Za-z0-9+/=]+)*\r?\n"
 #: Well-known formats of issued credentials.
 FORMAT_RULES = (
-    Rule("private_key", r"-----BEGIN [A-Z ]{0,20}PRIVATE KEY-----"),
+    Rule("private_key", rf"(?:(-----BEGIN )|{KEY_REST}-----END ){KEY_NAME}(?(1){KEY_BODY})"),
     Rule("code_host", r"gh[pousr]_[A-Za-z0-9]{36,}"),
     Rule("chat_token", r"xox[abprs]-[A-Za-z0-9-]{10,}"),
     Rule("web_token", r"eyJ[A-Za-z0-9_-]{8,}\.eyJ[A-Za-z0-9_-]{8,}\.[A-Za-z0-9_-]+"),
     Rule("cloud_key", r"AIza[A-Za-z0-9_-]{35}"),
-    Rule("url_login", r"[a-z]{2,10}://[^\s/:@]{1,64}:[^\s/:@]{1,64}@"),
+    Rule("url_login", r"[a-z]{2,10}://[^\s/:@]*:[^\s/@]+@"),
 )
 RULES = BASE_RULES + FORMAT_RULES
 
