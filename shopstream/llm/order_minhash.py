@@ -2,10 +2,11 @@
 
 The text's runs of ``RUN_WORDS`` words are numbered by occurrence, so that a
 repeated run counts each time, and hashed. The hashes fall into ``SLOTS`` ranges.
-Each range keeps its ``CHOSEN`` least ones, puts them back in the order in which
-they stand in the text, and hashes them together. Two texts agree in a slot if
-they share these runs in the same order, so their likeness falls with every
-insertion, deletion and move between them.
+Each range keeps its two least ones, puts them back in the order in which they
+stand in the text, and hashes them together; a range with one run borrows the
+least run of the next filled range. Two texts agree in a slot if they share these
+runs in the same order, so their likeness falls with every insertion, deletion
+and move between them.
 
 All steps are Spark column functions over arrays; the sorted arrays hold long
 numbers, each a hash with a position in its low bits.
@@ -22,8 +23,9 @@ RUN_WORDS = 3
 SLOT_BITS = 7
 #: Of the 64 bits of an entry, the low ones hold the position in the text.
 POSITION_BITS = 26
-#: Texts whose words are longer than this on average are written without blanks and cut into strings of this length.
+#: Texts whose words are longer than this on average are written without blanks. Their words are all strings of ``CHARACTERS``, which overlap.
 WORD_LENGTH = 24
+CHARACTERS = 4
 
 
 def let(value: Column, body: Callable[[Column], Column]) -> Column:
@@ -92,14 +94,15 @@ def least_of_slots(entries: Column) -> Column:
 
 
 def slot_hashes(least: Column) -> Column:
-    """One number per filled slot: the slot in its high bits, below it the hash of its entries in text order."""
+    """One number per filled slot: the slot in its high bits, below it the hash of two entries in text order.
+
+    They are its least one and the next, which is another slot's if it has no other; the first follows the last."""
 
     def combined(x: Column, i: Column) -> Column:
-        other = F.get(least, i + 1)
-        paired = F.coalesce(slot(other) == slot(x), F.lit(False))
+        other = F.coalesce(F.get(least, i + 1), F.get(least, F.lit(0)))
         ahead = position(x) < position(other)
         pair = F.when(ahead, F.xxhash64(hash_part(x), hash_part(other))).otherwise(F.xxhash64(hash_part(other), hash_part(x)))
-        below = F.shiftrightunsigned(F.when(paired, pair).otherwise(F.xxhash64(hash_part(x))), SLOT_BITS)
+        below = F.shiftrightunsigned(pair, SLOT_BITS)
         return F.when((i == 0) | (slot(F.get(least, i - 1)) != slot(x)), F.shiftleft(slot(x), 64 - SLOT_BITS).bitwiseOR(below))
 
     return F.filter(F.transform(least, combined), lambda x: x.isNotNull())
@@ -113,7 +116,7 @@ def fingerprint(text: Column) -> Column:
     """
     text = F.coalesce(text, F.lit(""))
     words = F.when(F.trim(text) == "", F.expr("array()").cast("array<string>")).otherwise(F.split(text, " "))
-    unbroken = F.regexp_extract_all(text, F.lit(rf"\S{{1,{WORD_LENGTH}}}"), 0)
+    unbroken = F.regexp_extract_all(text, F.lit(rf"(?=(\S{{1,{CHARACTERS}}}))"), 1)
     words = let(words, lambda w: F.when(F.length(text) > F.size(w) * (WORD_LENGTH + 1), unbroken).otherwise(w))
 
     def entries(w: Column) -> Column:
