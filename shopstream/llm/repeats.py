@@ -97,7 +97,7 @@ def find_stretches(documents: DataFrame) -> DataFrame:
 
 
 def slot_of(column: str):
-    return F.pmod(F.xxhash64(column), F.lit(1 << BITMAP_BITS))
+    return F.pmod(F.xxhash64(F.col(column).cast("long")), F.lit(1 << BITMAP_BITS))
 
 
 def documents_in(documents: DataFrame, ids: DataFrame, wanted: bool = True) -> DataFrame:
