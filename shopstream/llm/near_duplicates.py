@@ -35,6 +35,28 @@ LONGEST_PREFIX = 12
 TILE = 256
 #: Columns of a tile's matrix of texts and runs that are multiplied at once.
 MATRIX_COLUMNS = 8_192
+#: First characters, and those after the last, of scripts written without blanks: Thai to Burmese, Khmer, kana, Chinese.
+UNSPACED = np.array([0x0E00, 0x10A0, 0x1780, 0x1800, 0x3040, 0x3100, 0x3400, 0x4DC0, 0x4E00, 0xA000, 0xF900, 0xFB00, 0x20000, 0x40000])
+#: The same for their punctuation.
+MARKS = np.array([0x3000, 0x3040, 0xFF01, 0xFF10, 0xFF1A, 0xFF21, 0xFF3B, 0xFF41, 0xFF5B, 0xFF66])
+
+
+def split_unspaced(data: np.ndarray, inside: np.ndarray, first: np.ndarray) -> None:
+    """Make each character of scripts without blanks a word, and leave out their punctuation.
+    ``inside`` tells which bytes belong to words, ``first`` where a new word starts in any case."""
+    at = np.flatnonzero(data >= 0xE0)
+    if len(at) == 0:
+        return
+    wide = (data[at] >= 0xF0).astype(np.int64)
+    code = data[at].astype(np.int64) & np.where(wide, 7, 15)
+    for step in (1, 2):
+        code = code << 6 | data[at + step] & 63
+    code = np.where(wide, code << 6 | data[at + 2 + wide] & 63, code)
+    alone = np.searchsorted(UNSPACED, code, side="right") % 2 == 1
+    first[at[alone]] = first[(at + 3 + wide)[alone]] = True
+    marks = at[np.searchsorted(MARKS, code, side="right") % 2 == 1]
+    for step in range(3):
+        inside[marks + step] = False
 
 
 def prefix_length(similarity: float, recall: float = RECALL) -> int:
@@ -48,7 +70,8 @@ def prefix_length(similarity: float, recall: float = RECALL) -> int:
 def word_runs(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """Hashes of every text's runs of words, in order, and where each text's start.
 
-    Words are runs of letters and digits in lower case. A text of fewer words than
+    Words are runs of letters and digits in lower case, and single characters in
+    scripts without blanks. A text of fewer words than
     a run has one hash for all of them; a text without words one for its characters.
     """
     data, at = text_bytes(pc.utf8_lower(texts))
@@ -58,6 +81,7 @@ def word_runs(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     inside[1:-1] = table[data]
     first = np.zeros(len(data) + 1, bool)
     first[at] = True
+    split_unspaced(data, inside[1:-1], first)
     starts = np.flatnonzero(inside[1:] & (~inside[:-1] | first))
     ends = np.flatnonzero(inside[:-1] & (~inside[1:] | first))
     words = run_hashes(data, starts, ends)
