@@ -37,7 +37,7 @@ from shopstream.sources.tables import (
 )
 from shopstream.sources.topics import publish_frame
 from shopstream.streaming import processors as sp
-from shopstream.streaming.state import running_totals_stream
+from shopstream.streaming.state import read_running_totals, start_running_totals
 
 ALERT_VALUE = "alertId string, severity string, message string, source string, timestamp string"
 ALERT_ROW = ["log_partition", "log_offset", "record_key", "alertId", "severity", "message", "source", "timestamp"]
@@ -150,14 +150,13 @@ def purchase_ingest_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def running_reward_points_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Per-customer running loyalty totals kept as checkpointed streaming state."""
+    """Per-customer running loyalty totals, carried from one micro-batch to the next."""
     settings = settings_for(spark, "running-reward-points-stream")
     log = stream_table(spark, tables_dir, PURCHASE_LOG)
-    rows = running_totals_stream(purchase_rewards(processors.masked_purchases(log)))
+    rewards = purchase_rewards(processors.masked_purchases(log))
     folder = settings.topic(REWARDS_OUTPUT)
-    sp.await_all([sp.append_to_folder(rows, folder, settings.checkpoint("running-rewards"), sp.AVAILABLE_NOW,
-                                      "running-rewards")])
-    return spark.read.parquet(folder)
+    sp.await_all([start_running_totals(rewards, folder, settings.checkpoint("running-rewards"), sp.AVAILABLE_NOW)])
+    return read_running_totals(spark, folder)
 
 
 def alert_listener(spark: SparkSession, tables_dir: str, threshold: float = DEFAULT_THRESHOLD) -> DataFrame:

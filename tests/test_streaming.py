@@ -18,7 +18,7 @@ from shopstream.schemas import TOPIC_LOG_DDL
 from shopstream.sources.tables import read_table, stream_folder
 from shopstream.streaming import catalog as streams
 from shopstream.streaming import processors as sp
-from shopstream.streaming.state import running_totals_stream
+from shopstream.streaming.state import read_running_totals, start_running_totals
 
 
 @pytest.fixture(scope="module", params=["sf0.001", "odd"])
@@ -66,6 +66,17 @@ def test_running_totals_stream_equals_batch(spark, small_tables):
     assert keyed(got, cols) == keyed(want, cols)
 
 
+def test_a_busy_customer_is_spread_over_tasks(spark, data_root):
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    try:
+        rows = streams.running_reward_points_stream(spark, os.path.join(data_root, "sf0.001"))
+        customers = [r["customerId"] for r in rows.groupBy("customerId").count().orderBy(F.desc("count")).limit(1).collect()]
+        files = rows.where(F.col("customerId").isin(customers)).select(F.input_file_name()).distinct().count()
+    finally:
+        spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
+    assert files > 1
+
+
 def test_ingest_stream_equals_batch(spark, small_tables):
     got = spark_rows(streams.order_ingest_stream(spark, small_tables))
     want = spark_rows(batch.order_ingest(spark, small_tables))
@@ -99,16 +110,19 @@ def test_restart_continues_totals_and_drops_copies(spark, data_root):
 
     def run():
         stream = stream_folder(spark, f"{work}/landing", TOPIC_LOG_DDL, recursive=True)
-        rows = running_totals_stream(purchase_rewards(processors.masked_purchases(stream)))
-        sp.await_all([sp.append_to_folder(rows, f"{work}/out", f"{work}/checkpoints/r", sp.AVAILABLE_NOW, "r")])
+        rewards = purchase_rewards(processors.masked_purchases(stream))
+        sp.await_all([start_running_totals(rewards, f"{work}/out", f"{work}/checkpoints/r", sp.AVAILABLE_NOW)])
 
     run()
-    first = spark.read.parquet(f"{work}/out").count()
+    first = read_running_totals(spark, f"{work}/out").count()
+    # as if the query had stopped before it noted that the micro-batch is done
+    for name in ("0", ".0.crc"):
+        os.remove(f"{work}/checkpoints/r/commits/{name}")
     # the later records, plus copies of records already processed
     log.filter(~cutoff).write.parquet(f"{work}/landing/d2")
     log.filter(cutoff).write.parquet(f"{work}/landing/d3")
     run()
-    got = spark_rows(spark.read.parquet(f"{work}/out"))
+    got = spark_rows(read_running_totals(spark, f"{work}/out"))
     want = spark_rows(batch.running_reward_points(spark, tables))
     cols = ["log_partition", "log_offset", "customerId", "totalRewardPoints"]
     assert 0 < first < len(got)
