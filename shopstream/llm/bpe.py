@@ -71,10 +71,12 @@ def byte_kinds(data: np.ndarray) -> np.ndarray:
     return kinds
 
 
-def lowered(data: np.ndarray) -> np.ndarray:
-    """Letters of ASCII and Latin-1 in lower case, but for those that a combining mark may follow."""
+def lowered(data: np.ndarray, at: np.ndarray) -> np.ndarray:
+    """Letters of ASCII and Latin-1 in lower case, but for those that a combining mark may
+    follow. ``at`` tells where texts start and end, as nothing follows a text's last letter."""
     alone = np.ones(len(data), bool)
     alone[:-1] = (data[1:] < 0x80) | (data[1:] == 0xC3)
+    alone[at[at > 0] - 1] = True
     upper = (data >= 65) & (data <= 90) & alone
     lead = np.flatnonzero(data == 0xC3) + 1
     upper[lead] = (data[lead] <= 0x9E) & (data[lead] != 0x97) & alone[lead]
@@ -200,7 +202,7 @@ class PairEncoder:
         """Token ids of all texts, one after the other, and each text's number of tokens."""
         data, at = text_bytes(texts)
         if self.lower:
-            data = lowered(data)
+            data = lowered(data, at)
         cuts = np.zeros(len(data) + 1, bool)
         cuts[at] = True
         cuts[1:-1] |= self.word_edges(byte_kinds(data))
