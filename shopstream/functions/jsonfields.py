@@ -21,6 +21,8 @@ built with one call per projection, however many fields a record has.
 
 from __future__ import annotations
 
+import uuid
+
 CORRUPT = "_corrupt"
 
 # These patterns stand in SQL text, which reads two backslashes as one; \\z is the
@@ -67,11 +69,13 @@ def parse_record_sql(value: str, names: list[str], as_type: str = "variant") ->
 
 def more_than_object_sql(value: str) -> str:
     """True when text follows the record's JSON object. Only a record whose first
-    closing brace is not its end is parsed again, as the one member of an array."""
+    closing brace is not its end is parsed again, as the first member of an array.
+    The second and last one must be a random mark, which no record can bring along."""
+    mark = uuid.uuid4().hex
     ends = f"instr({value}, '}}') < length(rtrim(' \\t\\r\\n', {value}))"
     options = ", ".join(f"'{k}', '{v}'" for k, v in JSON_OPTIONS.items())
-    members = f"from_json(concat('[', {value}, ']'), 'array<string>', map({options}))"
-    return f"({ends} AND coalesce(size({members}), 0) <> 1)"
+    members = f"from_json(concat('[', {value}, ',\"{mark}\"]'), 'array<string>', map({options}))"
+    return f"({ends} AND NOT coalesce(size({members}) = 2 AND {members}[1] = '{mark}', false))"
 
 
 def needs_json_type_sql(text: str, sql_type: str) -> str:

@@ -147,6 +147,11 @@ def test_text_around_and_inside_records(spark):
         ('{"orderId":"a"} trailing', False),
         ('{"orderId":"a"}{"orderId":"b"}', False),
         ('{"orderId":"a"},{"orderId":"b"}', False),
+        ('{"orderId":"a"}]', False),
+        ('{"orderId":"a"}] x', False),
+        ('{"orderId":"a"},0]', False),
+        ('{"orderId":"a"},{"orderId":"b"}]', False),
+        ('{"orderId":"a","x":[{"y":[1]}]}', True),
         ('{"productName":{"x":1,"x":2}}', False),
         ('{"timestamp":"2025-01-01T10:00:00\\n"}', False),
         ('{"timestamp":"2025-01-01T10:00:00"}', True),
