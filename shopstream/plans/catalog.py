@@ -399,10 +399,8 @@ def order_end_to_end(spark: SparkSession, tables_dir: str, threshold: float = DE
     alerts = jobs.order_alert_job(spark, topic, folders, threshold)
     lines = alerts.select(audit.listener_line().alias("line"))
     jobs.write_lines(lines, folders.log("alert-listener"))
-    provenance = topic.select("log_partition", "log_offset", "request_seq")
-    return alerts.join(provenance, on=["log_partition", "log_offset"], how="inner").select(
-        "request_seq", "record_key", *alert_ops.ALERT_COLUMNS
-    )
+    # Ingest publishes a request under its own number as the offset.
+    return alerts.select(F.col("log_offset").alias("request_seq"), "record_key", *alert_ops.ALERT_COLUMNS)
 
 
 def purchase_end_to_end(spark: SparkSession, tables_dir: str, threshold: float = DEFAULT_THRESHOLD) -> DataFrame:
@@ -411,7 +409,4 @@ def purchase_end_to_end(spark: SparkSession, tables_dir: str, threshold: float =
     folders = _folders(spark, "purchase-end-to-end")
     topic = jobs.purchase_ingest(spark, read_table(spark, tables_dir, PURCHASE_SUBMISSIONS), folders)
     outputs = jobs.purchase_fanout_job(spark, topic, folders, threshold)
-    provenance = topic.select("log_partition", "log_offset", "request_seq")
-    return outputs.join(provenance, on=["log_partition", "log_offset"], how="inner").select(
-        "output_topic", "request_seq", "record_key", "value"
-    )
+    return outputs.select("output_topic", F.col("log_offset").alias("request_seq"), "record_key", "value")

@@ -36,9 +36,11 @@ from shopstream.sources.tables import (
     stream_table,
 )
 from shopstream.sources.topics import publish_frame
+from shopstream.streaming import continuous
 from shopstream.streaming import processors as sp
 from shopstream.streaming.state import read_running_totals, start_running_totals
 
+OUTPUT_DDL = "log_partition int, log_offset bigint, record_key string, input_topic string, value string"
 ALERT_VALUE = "alertId string, severity string, message string, source string, timestamp string"
 ALERT_ROW = ["log_partition", "log_offset", "record_key", "alertId", "severity", "message", "source", "timestamp"]
 
@@ -76,10 +78,8 @@ def combined_alert_stream(spark: SparkSession, tables_dir: str, threshold: float
     """Both processors as streams, their alerts through one writer."""
     settings = settings_for(spark, "combined-alert-stream", threshold)
     sp.await_all([sp.start_purchase_decoder(stream_table(spark, tables_dir, PURCHASE_LOG), settings, sp.AVAILABLE_NOW)])
-    query = sp.start_combined_alerts(
-        stream_table(spark, tables_dir, ORDER_LOG), sp.decoded_purchases_stream(spark, settings),
-        settings, sp.AVAILABLE_NOW,
-    )
+    order_alerts = processors.order_alerts(stream_table(spark, tables_dir, ORDER_LOG), threshold)
+    query = sp.start_combined_alerts(order_alerts, sp.decoded_purchases_stream(spark, settings), settings, sp.AVAILABLE_NOW)
     sp.await_all([query])
     return alert_rows(spark, settings.topic(ALERTS_OUTPUT)).select(*ALERT_ROW)
 
@@ -169,44 +169,37 @@ def alert_listener(spark: SparkSession, tables_dir: str, threshold: float = DEFA
     return spark.read.parquet(settings.topic("alert-listener")).select("record_key", "alertId", "line")
 
 
-def run_processors(spark: SparkSession, tables_dir: str, threshold: float = DEFAULT_THRESHOLD) -> DataFrame:
-    """Both processors and the alert listener started together from shared
-    settings under one checkpoint root; returns every processor output."""
-    settings = settings_for(spark, "run-processors", threshold)
-    sp.await_all(start_processors(spark, tables_dir, settings, sp.AVAILABLE_NOW))
+def _output_rows(spark: SparkSession, settings: ProcessorSettings) -> DataFrame:
+    """The records of all output topics, with the input records that gave them."""
     cols = ["log_partition", "log_offset", "record_key", "value", "input_topic"]
     parts = [
-        spark.read.parquet(settings.topic(topic)).select(F.lit(topic).alias("output_topic"), *cols)
+        spark.read.schema(OUTPUT_DDL).parquet(settings.topic(topic)).select(F.lit(topic).alias("output_topic"), *cols)
         for topic in (MASKED_PURCHASES_OUTPUT, REWARDS_OUTPUT, ALERTS_OUTPUT)
     ]
     return parts[0].unionByName(parts[1]).unionByName(parts[2])
 
 
-def start_processors(spark: SparkSession, tables_dir: str, settings: ProcessorSettings, trigger: str):
-    """Start the order processor, the purchase processor and the listener.
-
-    The purchase topic is decoded once by a decoder query whose output the
-    purchase outputs and the alerts stream from. The alerts topic has a
-    single writer for both alert kinds; the listener reads it as a stream
-    with its own progress. With ``availableNow`` each stage starts when the
-    one it reads has finished; with a processing-time trigger all run side by
-    side."""
-    order_log = stream_table(spark, tables_dir, ORDER_LOG)
-    purchase_log = stream_table(spark, tables_dir, PURCHASE_LOG)
-    decoder = sp.start_purchase_decoder(purchase_log, settings, trigger)
-    if trigger == sp.AVAILABLE_NOW:
-        decoder.awaitTermination()
-    else:
-        decoder.processAllAvailable()  # the decoded folder exists before its readers start
-    decoded = sp.decoded_purchases_stream(spark, settings)
-    queries = [
-        decoder,
-        sp.start_combined_alerts(order_log, decoded, settings, trigger),
-        sp.start_order_rejects(order_log, settings, trigger),
-        *sp.start_purchase_outputs(decoded, settings, trigger, include_alerts=False),
-    ]
-    if trigger == sp.AVAILABLE_NOW:
-        sp.await_all(queries)
-    topic = stream_folder(spark, settings.topic(ALERTS_OUTPUT), batch.ALERT_TOPIC_DDL)
-    queries.append(sp.start_alert_listener(topic, settings, trigger))
-    return queries
+def run_processors(spark: SparkSession, tables_dir: str, threshold: float = DEFAULT_THRESHOLD) -> DataFrame:
+    """Both processors and the alert listener started together from shared
+    settings under one checkpoint root; returns every processor output."""
+    settings = settings_for(spark, "run-processors", threshold)
+    logs = stream_table(spark, tables_dir, ORDER_LOG), stream_table(spark, tables_dir, PURCHASE_LOG)
+    continuous.run_to_end(continuous.start_processors(*logs, settings))
+    return _output_rows(spark, settings)
+
+
+def continuous_end_to_end(spark: SparkSession, tables_dir: str, threshold: float = DEFAULT_THRESHOLD) -> DataFrame:
+    """Ingest, both processors and the alert listener running side by side from the
+    submitted bodies to all outputs; returns every output record with its request."""
+    settings = settings_for(spark, "continuous-end-to-end", threshold)
+    submissions = stream_table(spark, tables_dir, ORDER_SUBMISSIONS), stream_table(spark, tables_dir, PURCHASE_SUBMISSIONS)
+    continuous.run_to_end(continuous.start_all(*submissions, settings))
+    return continuous_outputs(spark, settings)
+
+
+def continuous_outputs(spark: SparkSession, settings: ProcessorSettings) -> DataFrame:
+    """What ``continuous.start_all`` has put out so far, by request."""
+    # Ingest publishes a request under its own number as the offset.
+    return _output_rows(spark, settings).select(
+        "input_topic", "output_topic", F.col("log_offset").alias("request_seq"), "record_key", "value"
+    )
