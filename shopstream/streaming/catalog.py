@@ -32,14 +32,18 @@ from shopstream.sources.tables import (
     ORDER_SUBMISSIONS,
     PURCHASE_LOG,
     PURCHASE_SUBMISSIONS,
+    REWARD_BALANCES,
+    read_table,
     stream_folder,
     stream_table,
 )
 from shopstream.sources.topics import publish_frame
 from shopstream.streaming import continuous
 from shopstream.streaming import processors as sp
+from shopstream.streaming.balances import read_balances, start_reward_balances
 from shopstream.streaming.state import read_running_totals, start_running_totals
 
+BALANCES = "reward-balances"
 OUTPUT_DDL = "log_partition int, log_offset bigint, record_key string, input_topic string, value string"
 ALERT_VALUE = "alertId string, severity string, message string, source string, timestamp string"
 ALERT_ROW = ["log_partition", "log_offset", "record_key", "alertId", "severity", "message", "source", "timestamp"]
@@ -159,6 +163,27 @@ def running_reward_points_stream(spark: SparkSession, tables_dir: str) -> DataFr
     return read_running_totals(spark, folder)
 
 
+def start_balances(spark: SparkSession, log: DataFrame, balances: DataFrame, settings: ProcessorSettings) -> list:
+    """Decode the purchase topic, set unusable records aside by key and reason, and
+    keep the balance table (topic folder ``BALANCES``) current."""
+    trigger = settings.trigger_interval
+    decoder = sp.start_purchase_decoder(log, settings, trigger)
+    masked, unusable = processors.split_purchases(sp.decoded_purchases_stream(spark, settings))
+    return [
+        decoder,
+        start_reward_balances(masked, balances, settings.topic(BALANCES), settings.checkpoint(BALANCES), trigger),
+        sp.append_to_folder(unusable, settings.topic("quarantine"), settings.checkpoint("quarantine"), trigger, "quarantine"),
+    ]
+
+
+def reward_balance_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The loyalty balance table, kept current over the purchase topic as a stream."""
+    settings = settings_for(spark, "reward-balance-stream")
+    log = stream_table(spark, tables_dir, PURCHASE_LOG)
+    continuous.run_to_end(start_balances(spark, log, read_table(spark, tables_dir, REWARD_BALANCES), settings))
+    return read_balances(spark, settings.topic(BALANCES))
+
+
 def alert_listener(spark: SparkSession, tables_dir: str, threshold: float = DEFAULT_THRESHOLD) -> DataFrame:
     """The alerts topic (written by the alert sink from both logs) consumed
     from its earliest record by a listener with its own progress."""
