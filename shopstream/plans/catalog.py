@@ -13,12 +13,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shopstream.config import ALERTS_OUTPUT, DEFAULT_THRESHOLD
+from shopstream.config import ALERTS_OUTPUT, DEFAULT_THRESHOLD, REWARDS_OUTPUT
 from shopstream.operators import alerts as alert_ops
 from shopstream.operators import audit, decode, encode, ingest, rewards
 from shopstream.operators.decode import accepted, decode_purchases, distinct_records
 from shopstream.operators.joins import lookup_join
 from shopstream.operators.masking import CARD, null_card_rejects
+from shopstream.operators.running import accumulated_rewards as accumulate
 from shopstream.operators.running import running_totals
 from shopstream.plans import jobs, processors
 from shopstream.plans.workspace import new_run_folder
@@ -227,6 +228,19 @@ def running_reward_points(spark: SparkSession, tables_dir: str) -> DataFrame:
     return running_totals(rewards_table)
 
 
+def accumulated_rewards(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Complete rewards, each with the customer's balance so far and the days since the
+    last purchase; also appended to the reward topic under the purchase record's key."""
+    folders = _folders(spark, "accumulated-rewards")
+    masked = _masked(spark, tables_dir, [*REWARD_FIELDS, "purchaseDate"])
+    earned = rewards.purchase_rewards(masked, [*processors.RECORD, "log_time", "purchaseDate"])
+    balances = read_table(spark, tables_dir, REWARD_BALANCES)
+    complete = jobs.stage(accumulate(jobs.stage(earned, folders.staged("rewards")), balances), folders.staged("complete-rewards"))
+    topic = complete.select(*processors.RECORD, encode.reward_json().alias("value"))
+    jobs.append_topic(topic, folders.topic(REWARDS_OUTPUT))
+    return complete
+
+
 def reward_balance_merge(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The loyalty balance table after this period: touched ids updated,
     new ids inserted, the rest kept as they were; written as a new table."""
