@@ -76,7 +76,8 @@ def with_earlier(
     rows = rows.withColumns({f"_inside_{name}": s.of_rows(F.col(f"_value_{name}"), inside) for name, (_, s) in values.items()})
     together = {name: s.of_two(F.col(f"_before_{name}"), F.col(f"_inside_{name}")) for name, (_, s) in values.items()}
     unneeded = [f"{part}{name}" for part in ("_value_", "_before_", "_inside_") for name in values]
-    return rows.join(chunks, on=[key, "_chunk"], how="inner").withColumns(together).drop("_chunk", *unneeded)
+    # The rows lie sorted by key and chunk; a merge join leaves them in the tasks where they are.
+    return rows.join(chunks.hint("merge"), on=[key, "_chunk"], how="inner").withColumns(together).drop("_chunk", *unneeded)
 
 
 def running_totals(

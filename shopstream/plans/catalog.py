@@ -13,7 +13,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shopstream.config import ALERTS_OUTPUT, DEFAULT_THRESHOLD, REWARDS_OUTPUT
+from shopstream.config import ALERTS_OUTPUT, DEFAULT_THRESHOLD, ORDERS_INPUT, PURCHASE_INPUT, REWARDS_OUTPUT
 from shopstream.operators import alerts as alert_ops
 from shopstream.operators import audit, decode, encode, ingest, rewards
 from shopstream.operators.decode import accepted, decode_purchases, distinct_records
@@ -405,6 +405,17 @@ def purchase_fanout_job(spark: SparkSession, tables_dir: str, threshold: float =
     return jobs.purchase_fanout_job(spark, _purchase_log(spark, tables_dir), folders, threshold)
 
 
+def processor_metrics(spark: SparkSession, tables_dir: str, threshold: float = DEFAULT_THRESHOLD) -> DataFrame:
+    """One run of both processors in numbers: records read, copies dropped, records set
+    aside by reason and records written by topic. Kept in the run's own folder."""
+    folders = _folders(spark, "processor-metrics")
+    order_log, purchase_log = _order_log(spark, tables_dir), _purchase_log(spark, tables_dir)
+    jobs.order_alert_job(spark, order_log, folders, threshold)
+    jobs.purchase_fanout_job(spark, purchase_log, folders, threshold)
+    counts = jobs.job_metrics(order_log, folders, ORDERS_INPUT).unionByName(jobs.job_metrics(purchase_log, folders, PURCHASE_INPUT))
+    return jobs.stage(counts.coalesce(1), f"{folders.root}/metrics")
+
+
 def order_end_to_end(spark: SparkSession, tables_dir: str, threshold: float = DEFAULT_THRESHOLD) -> DataFrame:
     """Submitted orders through ingest, the order topic and the order
     processor to alerts and listener log lines."""

@@ -27,9 +27,10 @@ from shopstream.config import (
 )
 from shopstream.operators import alerts as alert_ops
 from shopstream.operators import audit
-from shopstream.operators.decode import accepted, rejected
+from shopstream.operators.decode import BLANK_VALUE, MALFORMED, NOT_OBJECT, NULL_RECORD, NULL_VALUE, accepted, rejected
 from shopstream.operators import ingest as ingest_ops
 from shopstream.operators.encode import order_json, purchase_json
+from shopstream.operators.masking import NULL_CARD_REASON
 from shopstream.plans import processors
 from shopstream.sources.topics import append_topic, publish_frame
 
@@ -40,8 +41,13 @@ class JobFolders:
 
     root: str
 
+    @property
+    def topics(self) -> str:
+        """All topics together: a table partitioned by ``topic``."""
+        return f"{self.root}/topics"
+
     def topic(self, name: str) -> str:
-        return f"{self.root}/topics/{name}"
+        return f"{self.topics}/topic={name}"
 
     def quarantine(self, name: str) -> str:
         return f"{self.root}/quarantine/{name}"
@@ -53,6 +59,14 @@ class JobFolders:
         return f"{self.root}/staged/{name}"
 
 
+OUTPUT_TOPICS = [ALERTS_OUTPUT, MASKED_PURCHASES_OUTPUT, REWARDS_OUTPUT]
+OUTPUT_DDL = (
+    "log_partition int, log_offset bigint, record_key string, value string, source string, input_topic string, topic string"
+)
+#: The staged tables of decoded records, by input topic.
+DECODED = {ORDERS_INPUT: "decoded-orders", PURCHASE_INPUT: "decoded-purchases"}
+
+
 def stage(df: DataFrame, path: str) -> DataFrame:
     """Write a table once and continue from the written copy."""
     df.write.mode("errorifexists").parquet(path)
@@ -80,7 +94,7 @@ def order_alert_job(
     records go to the quarantine, each decoded order is logged, and alerts are
     written to the alerts topic and logged. Returns the alerts with their
     source records."""
-    decoded = stage(processors.decoded_orders(log), folders.staged("decoded-orders"))
+    decoded = stage(processors.decoded_orders(log), folders.staged(DECODED[ORDERS_INPUT]))
     rejected(decoded, processors.RECORD).write.parquet(folders.quarantine(ORDERS_INPUT))
     orders = accepted(decoded)
     write_lines(orders.select(audit.received_order_line().alias("line")), folders.log("received-orders"))
@@ -101,16 +115,14 @@ def purchase_fanout_job(
     key and reason. Every masked purchase goes to the masked topic and earns a
     reward; high-value ones alert. Returns one row per written record with its
     ``output_topic``."""
-    decoded = stage(processors.decoded_masked_purchases(log), folders.staged("decoded-purchases"))
+    decoded = stage(processors.decoded_masked_purchases(log), folders.staged(DECODED[PURCHASE_INPUT]))
     masked, quarantine = processors.split_purchases(decoded)
     quarantine.write.parquet(folders.quarantine(PURCHASE_INPUT))
     write_lines(audit.masked_purchase_log(masked), folders.log("masked-purchases"))
-    outputs = stage(processors.purchase_fanout(masked, threshold), folders.staged("purchase-outputs"))
-    for topic in (MASKED_PURCHASES_OUTPUT, REWARDS_OUTPUT, ALERTS_OUTPUT):
-        rows = outputs.filter(F.col("output_topic") == topic).drop("output_topic")
-        if topic == ALERTS_OUTPUT:
-            rows = rows.withColumn("source", F.lit(alert_ops.PURCHASE_ALERT_SOURCE))
-        append_topic(rows.withColumn("input_topic", F.lit(PURCHASE_INPUT)), folders.topic(topic))
+    alert_source = F.when(F.col("output_topic") == ALERTS_OUTPUT, alert_ops.PURCHASE_ALERT_SOURCE)
+    rows = processors.purchase_fanout(masked, threshold).withColumns({"source": alert_source, "input_topic": F.lit(PURCHASE_INPUT)})
+    rows.withColumnRenamed("output_topic", "topic").write.mode("append").partitionBy("topic").parquet(folders.topics)
+    outputs = written_records(spark, folders, PURCHASE_INPUT)
     alert_rows = outputs.filter(F.col("output_topic") == ALERTS_OUTPUT).select(
         "record_key", F.from_json("value", "alertId string, severity string, message string, source string").alias("a")
     )
@@ -119,6 +131,39 @@ def purchase_fanout_job(
     return outputs
 
 
+def written_records(spark: SparkSession, folders: JobFolders, input_topic: str) -> DataFrame:
+    """What the jobs run in these folders have put out for the records of an input topic."""
+    rows = spark.read.schema(OUTPUT_DDL).parquet(folders.topics)
+    rows = rows.where(F.col("topic").isin(OUTPUT_TOPICS)).where(F.col("input_topic") == input_topic)
+    return rows.select(F.col("topic").alias("output_topic"), *processors.RECORD, "value")
+
+
+#: Reasons for setting a record aside, as the processors' metrics count them.
+QUARANTINE_KINDS = {NULL_VALUE: "no_value", BLANK_VALUE: "no_value", NULL_RECORD: "no_value",
+                    MALFORMED: "not_an_object", NOT_OBJECT: "not_an_object", NULL_CARD_REASON: "no_card"}
+METRICS_DDL = "input_topic string, metric string, detail string, records bigint"
+
+
+def job_metrics(log: DataFrame, folders: JobFolders, input_topic: str) -> DataFrame:
+    """What became of the records of ``log`` in the job that ran in these folders.
+
+    Everything is counted in what the job has written, since counters kept by running
+    tasks count records twice when a task is repeated. Counts that are 0 are listed too."""
+    spark, purchases = log.sparkSession, input_topic == PURCHASE_INPUT
+    reasons = spark.read.parquet(folders.quarantine(input_topic)).groupBy("reason").count()
+    aside = dict.fromkeys(["no_value", "not_an_object", "bad_field", *["no_card"] * purchases], 0)
+    for row in reasons.collect():
+        aside[QUARANTINE_KINDS.get(row["reason"], "bad_field")] += row["count"]
+    written = dict.fromkeys(OUTPUT_TOPICS if purchases else [ALERTS_OUTPUT], 0)
+    written |= {r["output_topic"]: r["count"] for r in written_records(spark, folders, input_topic).groupBy("output_topic").count().collect()}
+    read, decoded = log.count(), spark.read.parquet(folders.staged(DECODED[input_topic])).count()
+    counts = [
+        ("read", "all", read), ("copies_dropped", "all", read - decoded),
+        *[("quarantined", k, n) for k, n in aside.items()], *[("written", k, n) for k, n in written.items()],
+    ]
+    return spark.createDataFrame([(input_topic, *c) for c in counts], METRICS_DDL)
+
+
 def new_requests(rows: DataFrame, folder: str) -> DataFrame:
     """The rows whose ``request_seq`` is not in the folder yet, from an earlier run or attempt."""
     try:

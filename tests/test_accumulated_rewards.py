@@ -48,7 +48,7 @@ def test_table_equals_the_fold(spark, tables):
     last = {r["customerId"]: r["totalRewardPoints"] for r in sorted(rows, key=lambda r: (r["log_time"], r["log_partition"], r["log_offset"]))}
     merged = {r["customerId"]: r["previousTotalPoints"] for r in catalog.reward_balance_merge(spark, tables).collect()}
     assert last.items() <= merged.items()
-    topic = os.path.join(os.path.dirname(os.path.dirname(complete.inputFiles()[0])), "../topics/reward-accumulator-output")
+    topic = os.path.join(os.path.dirname(os.path.dirname(complete.inputFiles()[0])), "../topics/topic=reward-accumulator-output")
     assert spark.read.parquet(topic).count() == len(rows)
 
 
