@@ -1,15 +1,16 @@
 """Documents whose word sequences are nearly the same.
 
 Two texts are linked if at least ``SIMILARITY`` of all the runs of five words in
-either are in both. Candidates come from a forest of prefix tries over MinHash
-signatures: each tree sorts the texts by a signature of its own, and texts with a
-common prefix there are candidates. Long prefixes find the closest pairs; they
-are shortened until a pair at the similarity asked for shares one in some tree
-with probability ``RECALL``. The candidates are then compared exactly.
+either are in both. Candidates come from MinHash signatures in bands: every text has
+``TREES`` signatures of its own, and texts are candidates if the first values of one
+of them agree. How many values depends on the similarity asked for: as many as let a
+pair at that similarity agree in some band with probability ``RECALL``. The candidates
+are then compared exactly.
 
 Equal texts count as one with a weight. Texts that candidate links connect are
 compared in tiles of bounded size, so a large group spreads over many tasks and
-its pairs are counted without being written out.
+its pairs are counted without being written out. Every text is sent once for each
+tile of its group, so tiles are as large as a task's memory lets them be.
 """
 
 from __future__ import annotations
@@ -32,7 +33,11 @@ SIMILARITY = 0.8
 RECALL = 0.999
 TREES = 32
 LONGEST_PREFIX = 12
-TILE = 256
+#: The most texts, and runs of words in them, of one tile. A task compares two tiles.
+TILE_TEXTS = 1_024
+TILE_RUNS = 1_000_000
+#: Texts of small groups that one task gets together.
+TEXTS_PER_CELL = 256
 #: Columns of a tile's matrix of texts and runs that are multiplied at once.
 MATRIX_COLUMNS = 8_192
 #: First characters, and those after the last, of scripts written without blanks: Thai to Burmese, Khmer, kana, Chinese.
@@ -110,7 +115,8 @@ def signatures(hashes: np.ndarray, at: np.ndarray, depth: int) -> np.ndarray:
 
 
 def described(documents: DataFrame, similarity: float) -> DataFrame:
-    """``doc_id``, two hashes that equal texts share, and the text's prefix in every tree."""
+    """``doc_id``, two hashes that equal texts share, the text's number of runs of words,
+    and its prefix in every tree."""
     depth = prefix_length(similarity)
 
     def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -119,10 +125,11 @@ def described(documents: DataFrame, similarity: float) -> DataFrame:
             both = [np.add.reduceat(mixed(hashes ^ np.uint64(salt)), at[:-1]).view(np.int64) for salt in (1, 2)]
             prefixes = signatures(hashes, at, depth).view(np.int64)
             lists = pa.ListArray.from_arrays(pa.array(np.arange(len(at), dtype=np.int32) * TREES), pa.array(prefixes.ravel()))
-            yield pa.RecordBatch.from_arrays([batch.column("doc_id"), *map(pa.array, both), lists], names=["doc_id", "h1", "h2", "prefixes"])
+            columns = [batch.column("doc_id"), *map(pa.array, [*both, np.diff(at)]), lists]
+            yield pa.RecordBatch.from_arrays(columns, names=["doc_id", "h1", "h2", "runs", "prefixes"])
 
     rows = documents.select(documents["doc_id"].cast("long"), whole_text())
-    return rows.mapInArrow(describe, "doc_id long, h1 long, h2 long, prefixes array<long>")
+    return rows.mapInArrow(describe, "doc_id long, h1 long, h2 long, runs long, prefixes array<long>")
 
 
 def shared_runs(sets: list[np.ndarray]) -> np.ndarray:
@@ -169,11 +176,12 @@ def compared(group: pd.DataFrame, similarity: float) -> pd.DataFrame:
 
 def compare_candidates(documents: DataFrame, members: DataFrame, similarity: float) -> DataFrame:
     """Exact links among candidates. ``members``: ``node`` (a document), ``component``
-    of candidates that it belongs to, and ``weight``, the number of equal documents."""
-    sizes = members.groupBy("component").agg(F.count("*").alias("n"))
-    small = F.col("n") <= TILE
-    cells = F.lit(max(1, members.count() // TILE))
-    tiles = F.ceil(F.col("n") / TILE).cast("int")
+    of candidates that it belongs to, ``weight``, the number of equal documents, and
+    ``runs``, that of its runs of words."""
+    tiles = F.greatest(F.ceil(F.count("*") / TILE_TEXTS), F.ceil(F.sum("runs") / TILE_RUNS)).cast("int")
+    sizes = members.groupBy("component").agg(tiles.alias("n"))
+    small, tiles = F.col("n") <= 1, F.col("n")
+    cells = F.lit(max(1, members.count() // TEXTS_PER_CELL))
     placed = members.join(sizes, "component").select(
         "node",
         "weight",
@@ -215,17 +223,17 @@ def near_duplicates(documents: DataFrame, similarity: float = SIMILARITY) -> Dat
     if they are equal.
     """
     rows = staged(described(documents, similarity), "text-signatures")
-    texts = staged(rows.groupBy("h1", "h2").agg(F.min("doc_id").alias("node"), F.count("*").alias("weight"), F.first("prefixes").alias("prefixes")), "distinct-texts")
+    texts = staged(rows.groupBy("h1", "h2").agg(F.min("doc_id").alias("node"), F.count("*").alias("weight"), F.first("runs").alias("runs"), F.first("prefixes").alias("prefixes")), "distinct-texts")
     prefixes = texts.select("node", F.posexplode("prefixes").alias("tree", "prefix"))
     first = prefixes.groupBy("tree", "prefix").agg(F.min("node").alias("first"), F.count("*").alias("n")).where("n > 1").drop("n")
     candidates = connected_components(prefixes.join(first, ["tree", "prefix"]).select("node", "first"))
-    members = staged(candidates.join(texts.select("node", "weight"), "node"), "candidates")
+    members = staged(candidates.join(texts.select("node", "weight", "runs"), "node"), "candidates")
     links = staged(compare_candidates(documents, members, similarity), "links")
     classes = connected_components(links.select("node", "root"))
     totals = links.groupBy("node").agg(F.sum("links").alias("links"))
     return (
         rows.select("doc_id", "h1", "h2")
-        .join(texts.drop("prefixes"), ["h1", "h2"])
+        .join(texts.drop("prefixes", "runs"), ["h1", "h2"])
         .join(totals, "node", "left")
         .join(classes, "node", "left")
         .select(
