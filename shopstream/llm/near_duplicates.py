@@ -25,6 +25,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shopstream.llm.components import connected_components
+from shopstream.llm.repeats import documents_in
 from shopstream.llm.staging import staged
 from shopstream.llm.texts import mixed, read_documents, run_hashes, slices, starts_of, text_bytes, whole_text
 
@@ -198,8 +199,9 @@ def compare_candidates(documents: DataFrame, members: DataFrame, similarity: flo
             names = [n for n in batch.schema.names if n != "text"]
             yield pa.RecordBatch.from_arrays([*[batch.column(n) for n in names], pa.array(runs, pa.binary())], names=[*names, "runs"])
 
-    texts = documents.select(documents["doc_id"].cast("long").alias("node"), whole_text())
-    with_runs = placed.join(texts, "node").mapInArrow(
+    # Most texts have no candidates and stay where they are.
+    texts = documents_in(documents.select(documents["doc_id"].cast("long"), whole_text()), members.select(F.col("node").alias("doc_id")))
+    with_runs = placed.join(texts.withColumnRenamed("doc_id", "node"), "node").mapInArrow(
         to_runs, "node long, weight long, component long, cell long, tiles int, tile int, runs binary"
     )
     other = F.explode(F.when(F.col("tiles") == 0, F.array(F.lit(0))).otherwise(F.expr("sequence(0, greatest(tiles, 1) - 1)")))
