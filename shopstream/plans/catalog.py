@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from shopstream.config import ALERTS_OUTPUT, DEFAULT_THRESHOLD, ORDERS_INPUT, PURCHASE_INPUT, REWARDS_OUTPUT
 from shopstream.operators import alerts as alert_ops
-from shopstream.operators import audit, decode, encode, ingest, rewards
+from shopstream.operators import audit, decode, encode, ingest, reports, rewards
 from shopstream.operators.decode import accepted, decode_purchases, distinct_records
 from shopstream.operators.joins import lookup_join
 from shopstream.operators.masking import CARD, null_card_rejects
@@ -435,3 +435,26 @@ def purchase_end_to_end(spark: SparkSession, tables_dir: str, threshold: float =
     topic = jobs.purchase_ingest(spark, read_table(spark, tables_dir, PURCHASE_SUBMISSIONS), folders)
     outputs = jobs.purchase_fanout_job(spark, topic, folders, threshold)
     return outputs.select("output_topic", F.col("log_offset").alias("request_seq"), "record_key", "value")
+
+
+# Reports -------------------------------------------------------------------------------------
+
+
+def resent_purchase_audit(spark: SparkSession, tables_dir: str, threshold: float = DEFAULT_THRESHOLD) -> DataFrame:
+    """Purchases that producers published more than once, with the points and alerts given again."""
+    content = reports.content_hash(F.col("record_key"), F.col("record_value"))
+    log = _purchase_log(spark, tables_dir).withColumn("content", content)
+    purchases = processors.masked_purchases(log, extra=["content"], fields=REWARD_FIELDS)
+    return reports.resent_purchases(jobs.stage(purchases, _folders(spark, "resent-purchases").staged("purchases")), threshold)
+
+
+def loyalty_identity_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Customers who share a loyalty id with others, or have several themselves."""
+    pairs = reports.identity_pairs(_masked(spark, tables_dir, ["customerId", *REWARD_FIELDS]))
+    return reports.identity_conflicts(jobs.stage(pairs, _folders(spark, "loyalty-identities").staged("pairs")))
+
+
+def daily_store_sales(spark: SparkSession, tables_dir: str, threshold: float = DEFAULT_THRESHOLD) -> DataFrame:
+    """Each store's sales per day and department."""
+    fields = ["purchaseDate", "storeId", "department", "quantity", "price"]
+    return reports.daily_store_sales(_masked(spark, tables_dir, fields), threshold)
