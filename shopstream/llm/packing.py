@@ -103,7 +103,7 @@ def pack(pieces: DataFrame, tasks: int, size: int = SEQUENCE_TOKENS, most_open:
     """Give every piece a place: adds ``sequence_id`` and ``offset``.
 
     ``pieces`` has ``doc_id, piece, length`` (1 to ``size``) and any other
-    columns, which are kept. Sequences have no gaps; their ids are unique, not
+    columns, which are kept unless they have these names. Sequences have no gaps; their ids are unique, not
     dense. Each of the ``tasks`` leaves at most ``most_open`` sequences part-empty
     at its end.
     """
@@ -118,6 +118,7 @@ def pack(pieces: DataFrame, tasks: int, size: int = SEQUENCE_TOKENS, most_open:
                 names=[*batch.schema.names, "sequence_id", "offset"],
             )
 
+    pieces = pieces.drop("sequence_id", "offset")
     schema = schema_with(pieces, "sequence_id long, offset long")
     return pieces.repartition(tasks, "doc_id").sortWithinPartitions("doc_id", "piece").mapInArrow(place, schema)
 

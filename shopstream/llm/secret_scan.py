@@ -52,7 +52,7 @@ KEY_BODY = (
     r"(?:[^\S\n]*\n[^\S\n]*[A-Za-z0-9+/=]+(?=[^\S\n]*(?:\n|$)))?)"
 )
 #: Whole lines of base64 that end in the last line of a key whose first line is missing.
-KEY_REST = r"(?<![A-Za-z0-9+/=])(?<![A-Za-z0-9+/=-]\n)[A-Za-z0-9+/=]+(?:\r?\n[A-Za-z0-9+/=]+)*\r?\n"
+KEY_REST = r"(?<![A-Za-z0-9+/=])(?<![A-Za-z0-9+/=-]\n)(?<![A-Za-z0-9+/=-]\r\n)[A-Za-z0-9+/=]+(?:\r?\n[A-Za-z0-9+/=]+)*\r?\n"
 #: Well-known formats of issued credentials.
 FORMAT_RULES = (
     Rule("private_key", rf"(?:(-----BEGIN )|{KEY_REST}-----END ){KEY_NAME}(?(1){KEY_BODY})"),
