@@ -45,6 +45,7 @@ from shopstream.streaming.state import read_running_totals, start_running_totals
 
 BALANCES = "reward-balances"
 OUTPUT_DDL = "log_partition int, log_offset bigint, record_key string, input_topic string, value string"
+FANOUT_DDL = "log_partition int, log_offset bigint, record_key string, value string, output_topic string"
 ALERT_VALUE = "alertId string, severity string, message string, source string, timestamp string"
 ALERT_ROW = ["log_partition", "log_offset", "record_key", "alertId", "severity", "message", "source", "timestamp"]
 
@@ -113,7 +114,7 @@ def fanout_atomic_commit(spark: SparkSession, tables_dir: str, threshold: float
     settings = settings_for(spark, "fanout-atomic-commit", threshold)
     log = stream_table(spark, tables_dir, PURCHASE_LOG)
     sp.await_all([sp.start_atomic_purchase_fanout(log, settings, sp.AVAILABLE_NOW)])
-    return spark.read.parquet(settings.topic("purchase-outputs")).select(
+    return spark.read.schema(FANOUT_DDL).parquet(settings.topic("purchase-outputs")).select(
         "output_topic", "log_partition", "log_offset", "record_key", "value"
     )
 
