@@ -20,7 +20,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 
 from shopstream.llm.bpe import SLICE, encoder_definition, encoder_of, vocabulary_path
-from shopstream.llm.texts import read_documents, schema_with, slices, starts_of, whole_text
+from shopstream.llm.texts import map_rows, read_documents, schema_with, slices, starts_of, whole_text
 
 SEQUENCE_TOKENS = 4096
 OPEN_SEQUENCES = 64
@@ -120,7 +120,7 @@ def pack(pieces: DataFrame, tasks: int, size: int = SEQUENCE_TOKENS, most_open:
 
     pieces = pieces.drop("sequence_id", "offset")
     schema = schema_with(pieces, "sequence_id long, offset long")
-    return pieces.repartition(tasks, "doc_id").sortWithinPartitions("doc_id", "piece").mapInArrow(place, schema)
+    return map_rows(pieces.repartition(tasks, "doc_id").sortWithinPartitions("doc_id", "piece"), place, schema)
 
 
 def packing_tasks(documents: DataFrame) -> int:

@@ -21,7 +21,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shopstream.llm.language import fold
-from shopstream.llm.texts import read_documents, run_hashes, schema_with, slices, starts_of, text_bytes, whole_text
+from shopstream.llm.texts import map_rows, read_documents, run_hashes, schema_with, slices, starts_of, text_bytes, whole_text
 
 #: The field is learned on this many labelled documents at most, cut into chains of so many lines.
 TRAINING_DOCUMENTS = 3_000
@@ -208,7 +208,7 @@ def score_quality(documents: DataFrame, field: LineField) -> DataFrame:
                 names=[*batch.schema.names, "score", "predicted"],
             )
 
-    return documents.mapInArrow(score, schema_with(documents, "score double, predicted int"))
+    return map_rows(documents, score, schema_with(documents, "score double, predicted int"))
 
 
 def held_out() -> Column:

@@ -28,7 +28,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shopstream.llm.staging import staged
-from shopstream.llm.texts import gather, mixed, powers, read_documents, schema_with, slices, starts_of, text_bytes, whole_text
+from shopstream.llm.texts import gather, map_rows, mixed, powers, read_documents, schema_with, slices, starts_of, text_bytes, whole_text
 from shopstream.llm.transforms import repeated_starts
 
 LENGTH = 200
@@ -115,9 +115,10 @@ def documents_in(documents: DataFrame, ids: DataFrame, wanted: bool = True) -> D
     def keep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             slot = batch.column(batch.num_columns - 1).to_numpy()
-            yield batch.filter(pa.array((shared.value[slot >> 5] >> (slot & 31) & 1 == 1) == wanted)).select(batch.schema.names[:-1])
+            kept = batch.filter(pa.array((shared.value[slot >> 5] >> (slot & 31) & 1 == 1) == wanted))
+            yield pa.RecordBatch.from_arrays(kept.columns[:-1], names=kept.schema.names[:-1])
 
-    return documents.withColumn("slot to keep", slot_of("doc_id")).mapInArrow(keep, documents.schema)
+    return map_rows(documents.select("*", slot_of("doc_id")), keep, documents.schema)
 
 
 def edge_spans(documents: DataFrame, unclear: DataFrame) -> DataFrame:
@@ -233,7 +234,7 @@ def remove_repeats(documents: DataFrame) -> DataFrame:
     none = F.lit(None).cast(spans.schema["spans to remove"].dataType).alias("spans to remove")
     touched = documents_in(documents, spans).join(spans, "doc_id", "left").select(*[F.col(f"`{c}`") for c in documents.columns], "spans to remove")
     schema = schema_with(documents, "kept binary, n_bytes long, n_removed long, n_spans long")
-    return untouched.select("*", none).mapInArrow(remove, schema).unionByName(touched.mapInArrow(remove, schema))
+    return map_rows(untouched.select("*", none), remove, schema).unionByName(map_rows(touched, remove, schema))
 
 
 def documents_without_repeats(spark: SparkSession, tables_dir: str) -> DataFrame:

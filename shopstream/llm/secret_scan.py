@@ -21,7 +21,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
-from shopstream.llm.texts import read_documents, schema_with, slices, text_bytes, whole_text
+from shopstream.llm.texts import map_rows, read_documents, schema_with, slices, text_bytes, whole_text
 
 #: A part of a pattern with more strings than this counts as unknown text.
 MOST_STRINGS = 64
@@ -215,7 +215,7 @@ def redact_secrets(documents: DataFrame, rules: tuple[Rule, ...] = RULES) -> Dat
             cleaned = pa.array([redact(t, s) for t, s in zip(texts.to_pylist(), found, strict=True)], texts.type)
             yield batch.set_column(batch.schema.get_field_index("text"), "text", cleaned)
 
-    return documents.mapInArrow(clean, schema_with(documents, ""))
+    return map_rows(documents, clean, schema_with(documents, ""))
 
 
 def document_secrets(spark: SparkSession, tables_dir: str) -> DataFrame:
