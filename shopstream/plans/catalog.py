@@ -17,6 +17,7 @@ from shopstream.config import ALERTS_OUTPUT, DEFAULT_THRESHOLD, ORDERS_INPUT, PU
 from shopstream.operators import alerts as alert_ops
 from shopstream.operators import audit, decode, encode, ingest, reports, rewards
 from shopstream.operators.decode import accepted, decode_purchases, distinct_records
+from shopstream.operators.gaps import offset_ranges
 from shopstream.operators.joins import lookup_join
 from shopstream.operators.masking import CARD, null_card_rejects
 from shopstream.operators.running import accumulated_rewards as accumulate
@@ -458,3 +459,10 @@ def daily_store_sales(spark: SparkSession, tables_dir: str, threshold: float = D
     """Each store's sales per day and department."""
     fields = ["purchaseDate", "storeId", "department", "quantity", "price"]
     return reports.daily_store_sales(_masked(spark, tables_dir, fields), threshold)
+
+
+def topic_gap_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Which offsets of the landed order and purchase topics are there and which are missing."""
+    topics = {ORDERS_INPUT: _order_log(spark, tables_dir), PURCHASE_INPUT: _purchase_log(spark, tables_dir)}
+    orders, purchases = (offset_ranges(log).select(F.lit(topic).alias("input_topic"), "*") for topic, log in topics.items())
+    return orders.unionByName(purchases)
