@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from shopstream.config import ALERTS_OUTPUT, DEFAULT_THRESHOLD, ORDERS_INPUT, PURCHASE_INPUT, REWARDS_OUTPUT
 from shopstream.operators import alerts as alert_ops
-from shopstream.operators import audit, decode, encode, ingest, reports, rewards
+from shopstream.operators import audit, baskets, card_jumps, decode, encode, ingest, name_variants, price_ranges, reports, rewards
 from shopstream.operators.decode import accepted, decode_purchases, distinct_records
 from shopstream.operators.gaps import offset_ranges
 from shopstream.operators.joins import lookup_join
@@ -32,6 +32,7 @@ from shopstream.sources.tables import (
     REWARD_BALANCES,
     read_table,
 )
+from shopstream.streaming.merged_table import MergedTable
 
 #: The purchase fields that alerts and rewards are made of.
 ALERT_FIELDS = ["customerId", "quantity", "price"]
@@ -466,3 +467,46 @@ def topic_gap_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
     topics = {ORDERS_INPUT: _order_log(spark, tables_dir), PURCHASE_INPUT: _purchase_log(spark, tables_dir)}
     orders, purchases = (offset_ranges(log).select(F.lit(topic).alias("input_topic"), "*") for topic, log in topics.items())
     return orders.unionByName(purchases)
+
+
+def customer_name_variants(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Loyalty ids without a balance that are nearly the name of a stored one."""
+    balances = read_table(spark, tables_dir, REWARD_BALANCES)
+    unknown = name_variants.unknown_names(_rewards(spark, tables_dir), balances)
+    return name_variants.name_variants(jobs.stage(unknown, _folders(spark, "name-variants").staged("unknown")), balances)
+
+
+def card_store_jumps(spark: SparkSession, tables_dir: str, minutes: int = card_jumps.DEFAULT_MINUTES) -> DataFrame:
+    """Purchases with a card that was used in another store minutes before."""
+    uses = card_jumps.card_uses(accepted(decode_purchases(_purchase_log(spark, tables_dir))))
+    return card_jumps.card_store_jumps(uses, minutes)
+
+
+def department_price_outliers(
+    spark: SparkSession, tables_dir: str, width: float = price_ranges.DEFAULT_WIDTH, summaries: str | None = None
+) -> DataFrame:
+    """Purchases priced far outside their department's usual range.
+
+    ``summaries`` is the folder that keeps the price summaries of earlier runs. Days that
+    have one are not summed up again, so run this after a day has ended."""
+    folders = _folders(spark, "price-outliers")
+    purchases = jobs.stage(_masked(spark, tables_dir, ["department", "price"]), folders.staged("purchases"))
+    table = MergedTable(spark, summaries or folders.staged("summaries"), price_ranges.SUMMARY_DDL, price_ranges.merged_prices)
+    add_days(table, purchases)
+    usual = jobs.stage(price_ranges.usual_prices(table.read()), folders.staged("usual-prices"))
+    return price_ranges.price_outliers(purchases, usual, width)
+
+
+def add_days(table: MergedTable, purchases: DataFrame) -> None:
+    """Add the price summaries of all days after the table's last one, which is its version."""
+    if table.version is not None:
+        purchases = purchases.where(F.col("log_time") >= F.timestamp_seconds(F.lit((table.version + 1) * 86400)))
+    last = purchases.select(F.floor(F.unix_seconds(F.max("log_time")) / 86400)).first()[0]
+    if last is not None:
+        table.add(price_ranges.daily_prices(purchases), last)
+
+
+def items_bought_together(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Which items customers buy together on one day, and how much more often than by chance."""
+    items = baskets.basket_items(_masked(spark, tables_dir, ["customerId", "itemPurchased", "purchaseDate", "quantity"]))
+    return baskets.items_bought_together(jobs.stage(items, _folders(spark, "baskets").staged("items")))
