@@ -26,8 +26,13 @@ from shopstream.llm.texts import map_rows, read_documents, run_hashes, schema_wi
 #: The field is learned on this many labelled documents at most, cut into chains of so many lines.
 TRAINING_DOCUMENTS = 3_000
 TRAINING_LINES = 32
+#: A document with more lines takes part with this many, in chains spread evenly over its text.
+LINES_PER_DOCUMENT = 256
 STEPS = 120
 ACCEPTED = 0.7
+#: Features of a line by itself.
+FEATURES = 8
+EXAMPLE = ["doc_id", "quality", "lines"]
 
 
 def line_features(data: np.ndarray, at: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -140,12 +145,28 @@ def starts_of_floats(values: np.ndarray) -> np.ndarray:
     return np.concatenate([[0.0], np.cumsum(values)])
 
 
-def learn(texts: list[str], quality: np.ndarray) -> LineField:
-    """Fit the field to labelled texts by gradient ascent on the likelihood of their lines' labels."""
-    batch = pa.RecordBatch.from_arrays([pa.array(texts, pa.string())], names=["text"])
-    parts = [line_features(*text_bytes(part.column("text"))) for part in slices([batch])]
-    features, lengths = (np.concatenate([part[i] for part in parts]) for i in (0, 1))
-    first = starts_of(np.concatenate([np.diff(part[2]) for part in parts]))
+def lines_to_learn(lines: int) -> np.ndarray:
+    """Which lines of a document take part in learning."""
+    if lines <= LINES_PER_DOCUMENT:
+        return np.arange(lines)
+    starts = np.linspace(0, lines - TRAINING_LINES, LINES_PER_DOCUMENT // TRAINING_LINES).astype(int)
+    return (starts[:, None] + np.arange(TRAINING_LINES)).ravel()
+
+
+def examples(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Turn the ``text`` of labelled documents into ``lines``: for each, its features and length as doubles."""
+    for batch in slices(batches):
+        features, lengths, first = line_features(*text_bytes(batch.column("text")))
+        rows = np.hstack([features, lengths[:, None]])
+        lines = [rows[a + lines_to_learn(b - a)].tobytes() for a, b in zip(first[:-1], first[1:], strict=True)]
+        yield pa.RecordBatch.from_arrays([batch.column("doc_id"), batch.column("quality"), pa.array(lines, pa.binary())], EXAMPLE)
+
+
+def learn(lines: list[bytes], quality: np.ndarray) -> LineField:
+    """Fit the field to labelled documents (``examples``) by gradient ascent on the likelihood of their lines' labels."""
+    parts = [np.frombuffer(part).reshape(-1, FEATURES + 1) for part in lines]
+    features, lengths = np.split(np.concatenate(parts), [FEATURES], axis=1)
+    lengths, first = lengths.ravel(), starts_of(np.array([len(part) for part in parts]))
     cut = np.unique(np.concatenate([first, *[np.arange(a, b, TRAINING_LINES) for a, b in zip(first[:-1], first[1:], strict=True)]]))
     label = np.repeat(quality, np.diff(first)).astype(float)
     rows = with_neighbours(features, first)
@@ -181,13 +202,16 @@ def learn(texts: list[str], quality: np.ndarray) -> LineField:
 
 def learn_from(documents: DataFrame, labels: DataFrame) -> LineField:
     """Learn from ``labels`` (``doc_id, quality`` 0 or 1): ``TRAINING_DOCUMENTS`` of
-    them at most, whatever their number. Without any, every text scores one half."""
+    them at most, whatever their number. Only features of their lines leave the tasks that
+    read them, ``LINES_PER_DOCUMENT`` a document at most. Without any, every text scores one half."""
     labelled = labels.where("quality IN (0, 1)").select("doc_id", "quality")
     chosen = labelled.orderBy(F.xxhash64("doc_id"), "doc_id").limit(TRAINING_DOCUMENTS)
-    rows = documents.select("doc_id", whole_text()).join(F.broadcast(chosen), "doc_id").orderBy("doc_id").toPandas()
+    labelled = documents.select("doc_id", whole_text()).join(F.broadcast(chosen), "doc_id").select("doc_id", "quality", "text")
+    schema = schema_with(labelled.select("doc_id", "quality"), "lines binary")
+    rows = map_rows(labelled, examples, schema).orderBy("doc_id").toPandas()
     if not len(rows):
-        return LineField(np.zeros(25), np.zeros((2, 2)))
-    return learn(rows["text"].tolist(), rows["quality"].to_numpy())
+        return LineField(np.zeros(3 * FEATURES + 1), np.zeros((2, 2)))
+    return learn(rows["lines"].tolist(), rows["quality"].to_numpy())
 
 
 def score_quality(documents: DataFrame, field: LineField) -> DataFrame:
