@@ -23,9 +23,13 @@ RUN_WORDS = 3
 SLOT_BITS = 7
 #: Of the 64 bits of an entry, the low ones hold the position in the text.
 POSITION_BITS = 26
-#: Texts whose words are longer than this on average are written without blanks. Their words are all strings of ``CHARACTERS``, which overlap.
+#: Characters of scripts written without blanks: Thai to Burmese, Khmer, kana, Chinese. Each is a word.
+UNSPACED = r"[\x{E00}-\x{109F}\x{1780}-\x{17FF}\x{3040}-\x{30FF}\x{3400}-\x{4DBF}\x{4E00}-\x{9FFF}\x{F900}-\x{FAFF}\x{20000}-\x{3FFFF}]"
+#: A longer word goes on with words of one character.
 WORD_LENGTH = 24
-CHARACTERS = 4
+#: Where words end without a blank, and a quick test for texts that have such places.
+WORD_ENDS = rf"(?<=\S)(?={UNSPACED})|(?<={UNSPACED})(?=\S)|(?<=\S{{{WORD_LENGTH}}})(?=\S)"
+HAS_WORD_ENDS = rf"{UNSPACED}|\S{{{WORD_LENGTH + 1}}}"
 
 
 def let(value: Column, body: Callable[[Column], Column]) -> Column:
@@ -115,9 +119,8 @@ def fingerprint(text: Column) -> Column:
     counts as one run; a null, empty or blank one has an empty fingerprint.
     """
     text = F.coalesce(text, F.lit(""))
-    words = F.when(F.trim(text) == "", F.expr("array()").cast("array<string>")).otherwise(F.split(text, " "))
-    unbroken = F.regexp_extract_all(text, F.lit(rf"(?=(\S{{1,{CHARACTERS}}}))"), 1)
-    words = let(words, lambda w: F.when(F.length(text) > F.size(w) * (WORD_LENGTH + 1), unbroken).otherwise(w))
+    spaced = F.when(text.rlike(HAS_WORD_ENDS), F.regexp_replace(text, WORD_ENDS, " ")).otherwise(text)
+    words = F.when(F.trim(text) == "", F.expr("array()").cast("array<string>")).otherwise(F.split(spaced, " "))
 
     def entries(w: Column) -> Column:
         last = F.greatest(F.size(w) - RUN_WORDS, F.lit(0))
