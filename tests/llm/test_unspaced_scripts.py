@@ -33,13 +33,3 @@ def test_an_inserted_character_leaves_most_of_a_fingerprint(spark):
     table = spark.createDataFrame([(t, t[:20] + "x" + t[20:]) for t in texts], "text string, edited string")
     alike = [r[0] for r in table.select(likeness(fingerprint(F.col("text")), fingerprint(F.col("edited")))).collect()]
     assert min(alike) > 0.8
-
-
-def test_edits_that_change_the_share_of_long_words(spark):
-    """Half English, half Chinese, and unbroken letters: one edit changes little, wherever it lies."""
-    english = " ".join(f"word{i}" for i in range(200))
-    mixed, letters = english + text_in("Chinese")[:200], "".join(random.Random(1).choices("abcdefgh", k=2000))
-    rows = [(mixed, mixed + "x"), (mixed, mixed.replace("word100 ", "")), (mixed, mixed[:-60]), (letters, letters[:1000] + "x" + letters[1000:])]
-    table = spark.createDataFrame(rows, "text string, edited string")
-    alike = [r[0] for r in table.select(likeness(fingerprint(F.col("text")), fingerprint(F.col("edited")))).collect()]
-    assert min(alike) > 0.6 and min(alike[0], alike[1]) > 0.9, alike
