@@ -159,7 +159,7 @@ def edge_spans(documents: DataFrame, unclear: DataFrame) -> DataFrame:
         new = np.ones(len(again), bool)
         new[1:] = (np.diff(again) > 1) | (np.diff(owner) > 0)
         first = np.flatnonzero(new)
-        last = np.append(first[1:], len(again)) - 1
+        last = np.append(first, len(again))[1:] - 1
         row, begin = owner[first], group["start"].to_numpy()
         return pd.DataFrame({"doc_id": group["doc_id"].to_numpy()[row], "start": begin[row] + place[first], "end": begin[row] + place[last] + LENGTH})
 
