@@ -179,6 +179,15 @@ def edge_spans(documents: DataFrame, unclear: DataFrame) -> DataFrame:
     return calm.unionByName(single.join(repeated, "hash").selectExpr("doc_id", "start", f"start + {LENGTH} AS end"))
 
 
+def copied(several: DataFrame, kinds: DataFrame) -> DataFrame:
+    """The stretches that have an equal one: all but those that are alone of their kind.
+
+    Each of the latter is looked up by its own place, so the stretches of a kind,
+    however many, spread over all tasks."""
+    alone = kinds.where("n = 1").select("one.doc_id", "one.start", "anchor", "whole")
+    return several.join(alone, ["doc_id", "start", "anchor", "whole"], "left_anti")
+
+
 def repeated_spans(documents: DataFrame) -> DataFrame:
     """``doc_id, start, end`` (bytes) of repeated strings; spans may touch and overlap."""
     found = staged(find_stretches(documents), "passage-anchors")
@@ -191,7 +200,7 @@ def repeated_spans(documents: DataFrame) -> DataFrame:
     edges = edge_spans(documents, kinds.join(busy, "anchor").select("one.*", "anchor", "busy"))
     as_span = ("doc_id", "start", f"start + count + {LENGTH - 1} AS end")
     whole = several.where("equal").selectExpr(*as_span)
-    copies = several.where("NOT equal").join(kinds.where("n > 1").select("anchor", "whole"), ["anchor", "whole"]).selectExpr(*as_span)
+    copies = copied(several.where("NOT equal"), kinds).selectExpr(*as_span)
     return whole.unionByName(copies).unionByName(edges)
 
 
