@@ -24,7 +24,7 @@ from collections.abc import Iterator
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shopstream.llm.staging import staged
@@ -96,29 +96,22 @@ def find_stretches(documents: DataFrame) -> DataFrame:
     return documents.mapInArrow(find, "doc_id long, start long, count long, anchor long, whole long")
 
 
-def slot_of(column: str):
-    return F.pmod(F.xxhash64(F.col(column).cast("long")), F.lit(1 << BITMAP_BITS))
+def slot_of(doc_id: Column) -> Column:
+    return F.pmod(F.xxhash64(doc_id.cast("long")), F.lit(1 << BITMAP_BITS))
 
 
 def documents_in(documents: DataFrame, ids: DataFrame, wanted: bool = True) -> DataFrame:
     """The documents that may be among ``ids``, or those that surely are not.
 
     A bitmap of fixed size decides, so that the texts of other documents need not be
-    moved to find out; a join must follow where it matters."""
-    slots = ids.select(slot_of("doc_id").alias("slot"))
+    moved to find out; a join must follow where it matters. Spark looks it up itself:
+    a Python step here would give every task a second worker beside that of the next step."""
+    slots = ids.select(slot_of(ids["doc_id"]).alias("slot"))
     bit = F.expr("shiftleft(1L, CAST(slot & 31 AS INT))")
-    found = slots.groupBy(F.shiftright("slot", 5).alias("word")).agg(F.bit_or(bit).alias("bits")).toPandas()
-    bitmap = np.zeros(1 << (BITMAP_BITS - 5), np.int64)
-    bitmap[found["word"].to_numpy(np.int64)] = found["bits"].to_numpy(np.int64)
-    shared = documents.sparkSession.sparkContext.broadcast(bitmap)
-
-    def keep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            slot = batch.column(batch.num_columns - 1).to_numpy()
-            kept = batch.filter(pa.array((shared.value[slot >> 5] >> (slot & 31) & 1 == 1) == wanted))
-            yield pa.RecordBatch.from_arrays(kept.columns[:-1], names=kept.schema.names[:-1])
-
-    return map_rows(documents.select("*", slot_of("doc_id")), keep, documents.schema)
+    bitmap = staged(slots.groupBy(F.shiftright("slot", 5).alias("word")).agg(F.bit_or(bit).alias("bits")), "document-bitmap")
+    slot = slot_of(documents["doc_id"])
+    marked = (bitmap["word"] == F.shiftright(slot, 5)) & (F.getbit(bitmap["bits"], slot % 32) == 1)
+    return documents.join(F.broadcast(bitmap), marked, "left_semi" if wanted else "left_anti")
 
 
 def edge_spans(documents: DataFrame, unclear: DataFrame) -> DataFrame:
